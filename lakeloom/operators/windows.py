@@ -5,8 +5,9 @@ are computed on a pre-aggregated table -- one row per (key, order value) -- and
 so a key that holds a large share of the rows never has to sit in one task as raw rows.
 
 Cumulative sums over a whole table (no partition key) use a two-level prefix sum: the rows are
-range-partitioned into ordered blocks, each block is summed, the few block totals are
-prefix-summed and broadcast back, and a window within each block adds the rest.
+cut into ordered blocks at boundaries fixed once from a sample, each block is summed, the few
+block totals are prefix-summed and broadcast back, and a window within each block adds the
+rest.
 """
 
 from __future__ import annotations
@@ -71,25 +72,76 @@ def running_range_stats(
     return null_safe_join(df, running, [key, order])
 
 
+def _sort_key(values: tuple) -> tuple:
+    return tuple((0,) if v is None else (1, v) for v in values)
+
+
+def _greater(columns: Sequence[str], bound: tuple) -> Column:
+    """(columns) > bound in ascending, NULLs-first lexicographic order."""
+    result = None
+    prefix_equal = None
+    for c, v in zip(columns, bound):
+        col = F.col(f"`{c}`")
+        gt = col.isNotNull() if v is None else (col.isNotNull() & (col > F.lit(v)))
+        term = gt if prefix_equal is None else prefix_equal & gt
+        result = term if result is None else result | term
+        eq = col.eqNullSafe(F.lit(v))
+        prefix_equal = eq if prefix_equal is None else prefix_equal & eq
+    return F.coalesce(result, F.lit(False))
+
+
+def range_block(df: DataFrame, columns: Sequence[str], blocks: int, sample_per_block: int = 30, seed: int = 17) -> Column:
+    """Block number 0..blocks-1 of each row in ascending, NULLs-first order of ``columns``.
+
+    Boundaries are chosen once, from a sample of about ``sample_per_block`` keys per block
+    brought to the driver, and compared as literals; every later evaluation of the column
+    therefore puts a row in the same block. A balanced tree of comparisons keeps the cost
+    per row logarithmic in ``blocks``.
+    """
+    total = df.count()
+    if blocks <= 1 or total == 0:
+        return F.lit(0)
+    fraction = min(1.0, sample_per_block * blocks / total)
+    sample = sorted((tuple(r) for r in df.select(*columns).sample(fraction, seed).collect()), key=_sort_key)
+    if not sample:
+        return F.lit(0)
+    bounds: list[tuple] = []
+    for i in range(1, blocks):
+        b = sample[min(len(sample) - 1, (i * len(sample)) // blocks)]
+        if not bounds or _sort_key(b) > _sort_key(bounds[-1]):
+            bounds.append(b)
+
+    def tree(lo: int, hi: int) -> Column:
+        # rows in blocks lo..hi; block i holds keys in (bounds[i-1], bounds[i]]
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(_greater(columns, bounds[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid))
+
+    return tree(0, len(bounds))
+
+
 def global_prefix_sum(
     df: DataFrame,
-    order: Sequence[Column],
+    order: Sequence[str],
     value: str,
     name: str,
     blocks: int | None = None,
 ) -> DataFrame:
-    """Sum of ``value`` over each row and every row before it in one total ``order``.
+    """Sum of ``value`` over each row and every row before it, in ascending, NULLs-first
+    order of the ``order`` columns.
 
-    ``order`` must make rows distinct (add a unique tie-breaker) so the ROWS frame is well
-    defined. NULL values add nothing; a row whose frame has no value gets NULL. The table is
-    range-partitioned into ``blocks`` ordered blocks (default: the shuffle partition count),
-    so no task holds more than about one block.
+    ``order`` must make rows distinct (end with a unique tie-breaker) so the ROWS frame is
+    well defined. NULL values add nothing; a row whose frame has no value gets NULL. Rows
+    are cut into ``blocks`` ordered blocks (default: the shuffle partition count), so no
+    task holds more than about one block.
     """
     spark = df.sparkSession
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value)
-    blocked = df.repartitionByRange(n, *order).withColumn("_blk", F.spark_partition_id())
-    within = Window.partitionBy("_blk").orderBy(*order).rowsBetween(UNBOUNDED, Window.currentRow)
+    blocked = df.withColumn("_blk", range_block(df, order, n))
+    sort = [F.col(f"`{c}`").asc_nulls_first() for c in order]
+    within = Window.partitionBy("_blk").orderBy(*sort).rowsBetween(UNBOUNDED, Window.currentRow)
     local = blocked.withColumn("_ls", F.sum(v).over(within)).withColumn("_ln", F.count(v).over(within))
     totals = blocked.groupBy("_blk").agg(F.sum(v).alias("_bs"), F.count(v).alias("_bn"))
     before = Window.orderBy("_blk").rowsBetween(UNBOUNDED, -1)
@@ -118,8 +170,7 @@ def global_cumulative_sums(
     ``range_name``: tied rows share the sum over every row with an order value up to theirs,
     computed on one row per distinct order value and joined back.
     """
-    o = F.col(order).asc_nulls_first()
-    by_rows = global_prefix_sum(df, [o, F.col(tie_break).asc_nulls_first()], value, rows_name, blocks)
+    by_rows = global_prefix_sum(df, [order, tie_break], value, rows_name, blocks)
     per_value = df.groupBy(order).agg(F.sum(value).alias("_vs"))
-    per_value_running = global_prefix_sum(per_value, [o], "_vs", range_name, blocks).drop("_vs")
+    per_value_running = global_prefix_sum(per_value, [order], "_vs", range_name, blocks).drop("_vs")
     return null_safe_join(by_rows, per_value_running, [order])
