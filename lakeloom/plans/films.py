@@ -307,3 +307,37 @@ def titles_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = read_table(spark, data_dir, "film_titles")
     columns = ["year", "duration", "avg_vote", "votes", "metascore", "reviews_from_users", "reviews_from_critics"]
     return summary_stats(titles, columns)
+
+
+TITLE_COLUMNS = [
+    "imdb_title_id", "title", "original_title", "year", "date_published", "genre", "duration", "country",
+    "language", "director", "writer", "production_company", "actors", "description", "avg_vote", "votes",
+    "budget", "usa_gross_income", "metascore", "reviews_from_users", "reviews_from_critics",
+]
+
+
+def managed_table_save(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The film table saved as managed table ``titles`` of ``database`` (created if
+    missing, the table replaced on rerun), read back."""
+    from lakeloom.operators.catalog import save_managed_table
+    from lakeloom.session import fresh_name
+
+    titles = read_table(spark, data_dir, "film_titles")
+    return save_managed_table(titles, database or fresh_name("films"), "titles")
+
+
+def titles_partitioned_table(
+    spark: SparkSession, data_dir: str, language: str = "Polish", database: str | None = None
+) -> DataFrame:
+    """Films saved as a managed table with one directory per language; the rows of one
+    language read back, from that directory only."""
+    from lakeloom.operators.catalog import save_managed_table
+    from lakeloom.session import fresh_name
+
+    titles = read_table(spark, data_dir, "film_titles")
+    stored = save_managed_table(titles, database or fresh_name("films"), "titles_by_language", partition_by=["language"])
+    return stored.where(F.col("language") == F.lit(language))
+
+
+FILM_TITLES_SQL = "SELECT * FROM film_titles"
+TITLES_POLISH_SQL = "SELECT * FROM film_titles WHERE language = 'Polish'"

@@ -186,3 +186,21 @@ SELECT SalesOrderID, OrderDate,
        timezone('UTC', timezone('America/Los_Angeles', OrderDate)) AS utc_to_la
 FROM shop_orders
 """
+
+
+def products_over_price(
+    spark: SparkSession,
+    url: str,
+    properties: dict[str, str],
+    threshold: float = 1000.0,
+    table: str = '"SHOP"."PRODUCTS"',
+) -> DataFrame:
+    """ProductID, Name and ListPrice of products priced above ``threshold``; the database
+    evaluates the filter (NULL prices never match)."""
+    from lakeloom.sources.jdbc import read_query
+
+    query = f'SELECT "ProductID", "Name", "ListPrice" FROM {table} WHERE "ListPrice" > {float(threshold)!r}'
+    return read_query(spark, url, query, properties)
+
+
+PRODUCTS_OVER_PRICE_SQL = "SELECT ProductID, Name, ListPrice FROM shop_products WHERE ListPrice > 1000"
