@@ -57,10 +57,11 @@ def fresh_name(label: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> str:
-    """Create ``database`` if missing; new databases live under the work root."""
+    """Create ``database`` if missing; a new database gets its own folder under the work root,
+    so files left by an earlier session are never mistaken for its tables."""
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
         raise ValueError(f"not a plain database name: {database!r}")
     if not spark.catalog.databaseExists(database):
-        where = location or f"{work_root(spark)}/warehouse/{database}.db"
+        where = location or f"{work_root(spark)}/warehouse/{database}-{uuid.uuid4().hex[:12]}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{where}'")
     return database

@@ -2,7 +2,8 @@
 JSON, plain text and Parquet.
 
 CSV is read and written with RFC 4180 quoting (a quote inside a value is doubled), so text
-holding commas and quotes survives a round trip.
+holding commas and quotes survives a round trip. CSV has no way to tell empty text from a
+missing value: both are read back as NULL.
 """
 
 from __future__ import annotations
@@ -13,7 +14,14 @@ from pyspark.sql import types as T
 
 from lakeloom.sources.messages import CORRUPT, JSON_OPTIONS, with_corrupt_column
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# Header row, RFC 4180 quoting, and text kept exactly (Spark's writer trims spaces by default).
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 JSON_MODES = {"keep": "PERMISSIVE", "drop": "DROPMALFORMED", "fail": "FAILFAST"}
 

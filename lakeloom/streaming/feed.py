@@ -153,7 +153,11 @@ def publish(
 
 def published_table(spark: SparkSession, name: str, sink: str = "table", database: str | None = None) -> DataFrame:
     """The current content of a result published by :func:`publish`."""
-    return spark.table(name if sink == "memory" else f"{database}.{name}")
+    if sink == "memory":
+        return spark.table(name)
+    target = f"{database}.{name}"
+    spark.catalog.refreshTable(target)
+    return spark.table(target)
 
 
 def parse_feed_to_parquet(
