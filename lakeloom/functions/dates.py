@@ -76,11 +76,11 @@ def whole_years_between(start: Column | str, as_of: Column) -> Column:
 def parse_utc_seconds(text: Column | str) -> Column:
     """Text yyyy-MM-dd'T'HH:mm:ss read as a UTC wall-clock time; NULL if it does not fit.
 
-    The zone is appended to the text, so the result does not depend on the session zone.
+    The shape is checked first, then the text with a 'Z' zone appended is cast, so the result
+    does not depend on the session zone and impossible dates give NULL.
     """
     t = _col(text)
-    pattern = F.lit("yyyy-MM-dd'T'HH:mm:ssX")
-    return F.when(t.rlike(ISO_SECONDS_SHAPE), F.try_to_timestamp(F.concat(t, F.lit("Z")), pattern))
+    return F.when(t.rlike(ISO_SECONDS_SHAPE), F.concat(t, F.lit("Z")).try_cast("timestamp"))
 
 
 def strict_utc_epoch_seconds(text: Column | str) -> Column:
@@ -97,8 +97,7 @@ def strict_utc_epoch_seconds(text: Column | str) -> Column:
 
 def truncate_to_minute(ts: Column | str) -> Column:
     """Start of the UTC minute holding an instant."""
-    secs = F.unix_seconds(_col(ts))
-    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(60)))
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(60)) * F.lit(60))
 
 
 def millis_to_timestamp(millis: Column | str) -> Column:
