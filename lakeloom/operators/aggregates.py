@@ -35,6 +35,14 @@ def aggregate_by(df: DataFrame, keys: Sequence[str], mapping: Mapping[str, str])
     return df.groupBy(*keys).agg(*aggs)
 
 
+def sum_numeric_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum of every numeric non-key column per key, named ``sum_<column>``."""
+    from lakeloom.operators.profiling import NUMERIC_TYPES
+
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in keys]
+    return df.groupBy(*keys).agg(*[F.sum(F.col(f"`{c}`")).alias(f"sum_{c}") for c in numeric])
+
+
 def sum_by(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Sum of ``value`` per key; NULLs ignored, NULL when a group has no value."""
     return df.groupBy(*keys).agg(F.sum(value).alias(name))

@@ -37,6 +37,15 @@ def pascal_case_columns(df: DataFrame) -> DataFrame:
     return rename_columns(df, {c: pascal_case(c) for c in df.columns})
 
 
+def cast_columns(df: DataFrame, types: Mapping[str, str], lenient: bool = True) -> DataFrame:
+    """Cast the named columns; ``lenient`` gives NULL for values that do not convert instead
+    of failing the job."""
+    require_columns(df, types)
+    return df.withColumns(
+        {c: (F.col(f"`{c}`").try_cast(t) if lenient else F.col(f"`{c}`").cast(t)) for c, t in types.items()}
+    )
+
+
 def select_by_type(df: DataFrame, data_type: type[T.DataType] = T.IntegerType) -> DataFrame:
     """Only the columns of exactly ``data_type`` (by default 32-bit integers), in table order."""
     keep = [f.name for f in df.schema.fields if type(f.dataType) is data_type]

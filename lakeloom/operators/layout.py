@@ -56,6 +56,14 @@ def lookup_rows(df: DataFrame, column: str, value: str) -> DataFrame:
     return df.where(F.col(f"`{column}`") == F.lit(value))
 
 
+def lookup_rows_sql(spark: SparkSession, table: str, column: str, value: str) -> DataFrame:
+    """The same lookup as :func:`lookup_rows`, as parameterised SQL over a catalog table."""
+    return spark.sql(
+        "SELECT * FROM IDENTIFIER(:table) WHERE IDENTIFIER(:column) = :value",
+        args={"table": table, "column": column, "value": value},
+    )
+
+
 def compact_dataset(
     spark: SparkSession,
     source: str,

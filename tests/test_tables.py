@@ -85,3 +85,26 @@ def test_json_policies_on_files(spark, tmp_path):
     assert read_json(spark, str(tmp_path / "j"), MESSAGE_SCHEMA, "drop").count() == 2
     with pytest.raises(Exception):
         read_json(spark, str(tmp_path / "j"), MESSAGE_SCHEMA, "fail").collect()
+
+
+def test_sql_lookup_equals_dataframe_lookup(spark):
+    from lakeloom.operators.layout import lookup_rows, lookup_rows_sql
+
+    d = data_dir()
+    lines = spark.read.parquet(f"{d}/retail_lines.parquet")
+    lines.createOrReplaceTempView("retail_view")
+    a = lookup_rows_sql(spark, "retail_view", "StockCode", "83414B")
+    b = lookup_rows(lines, "StockCode", "83414B")
+    assert a.count() > 0
+    assert_same_rows(a.collect(), b.collect())
+
+
+def test_sum_numeric_and_casts(spark):
+    from lakeloom.operators.aggregates import sum_numeric_by
+    from lakeloom.operators.cleaning import cast_columns
+
+    df = spark.createDataFrame([("a", 1, 2.5, "x"), ("a", 2, None, "y"), ("b", 3, 1.0, "z")], "k string, n int, v double, s string")
+    got = {r.k: (r.sum_n, r.sum_v) for r in sum_numeric_by(df, ["k"]).collect()}
+    assert got == {"a": (3, 2.5), "b": (3, 1.0)}
+    cast = cast_columns(spark.createDataFrame([("1",), ("x",)], "t string"), {"t": "int"})
+    assert [r.t for r in cast.collect()] == [1, None]
