@@ -5,9 +5,9 @@ are computed on a pre-aggregated table -- one row per (key, order value) -- and
 so a key that holds a large share of the rows never has to sit in one task as raw rows.
 
 Cumulative sums over a whole table (no partition key) use a two-level prefix sum: the rows are
-cut into ordered blocks at boundaries fixed once from a sample, each block is summed, the few
-block totals are prefix-summed and broadcast back, and a window within each block adds the
-rest.
+range-partitioned into ordered blocks and checkpointed, each block is summed, the few block
+totals are prefix-summed and broadcast back, and a window within each block adds the rest.
+Keys too large for one task are split into such blocks in the same way.
 """
 
 from __future__ import annotations
@@ -95,8 +95,9 @@ def range_block(df: DataFrame, columns: Sequence[str], blocks: int, sample_per_b
 
     Boundaries are chosen once, from a sample of about ``sample_per_block`` keys per block
     brought to the driver, and compared as literals; every later evaluation of the column
-    therefore puts a row in the same block. A balanced tree of comparisons keeps the cost
-    per row logarithmic in ``blocks``.
+    therefore puts a row in the same block, without materialising anything. The literals
+    grow with ``blocks``, so this is meant for tens of blocks; use :func:`ordered_blocks`
+    for many.
     """
     total = df.count()
     if blocks <= 1 or total == 0:
@@ -121,25 +122,45 @@ def range_block(df: DataFrame, columns: Sequence[str], blocks: int, sample_per_b
     return tree(0, len(bounds))
 
 
+# Rows per ordered block when a table or a hot key is cut into blocks.
+BLOCK_ROWS = 1_000_000
+
+
+def ordered_blocks(df: DataFrame, order: Sequence[str], blocks: int) -> DataFrame:
+    """``df`` cut into ``blocks`` contiguous ranges of ascending, NULLs-first ``order``,
+    numbered in order in ``_blk``, and checkpointed.
+
+    Spark's range partitioner picks the boundaries; the checkpoint (under the shared
+    checkpoint folder) fixes every row's block once, so all later branches and task retries
+    agree on it, and cuts the lineage.
+    """
+    from lakeloom.session import work_root
+
+    work_root(df.sparkSession)
+    sort = [F.col(f"`{c}`").asc_nulls_first() for c in order]
+    ranged = df.repartitionByRange(max(1, blocks), *sort).withColumn("_blk", F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
+
+
 def global_prefix_sum(
     df: DataFrame,
     order: Sequence[str],
     value: str,
     name: str,
     blocks: int | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Sum of ``value`` over each row and every row before it, in ascending, NULLs-first
     order of the ``order`` columns.
 
     ``order`` must make rows distinct (end with a unique tie-breaker) so the ROWS frame is
     well defined. NULL values add nothing; a row whose frame has no value gets NULL. Rows
-    are cut into ``blocks`` ordered blocks (default: the shuffle partition count), so no
+    are cut into ordered blocks of about ``block_rows`` rows (or ``blocks`` blocks), so no
     task holds more than about one block.
     """
-    spark = df.sparkSession
-    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = blocks or max(1, -(-df.count() // block_rows))
     v = F.col(value)
-    blocked = df.withColumn("_blk", range_block(df, order, n))
+    blocked = ordered_blocks(df, order, n)
     sort = [F.col(f"`{c}`").asc_nulls_first() for c in order]
     within = Window.partitionBy("_blk").orderBy(*sort).rowsBetween(UNBOUNDED, Window.currentRow)
     local = blocked.withColumn("_ls", F.sum(v).over(within)).withColumn("_ln", F.count(v).over(within))
@@ -174,3 +195,116 @@ def global_cumulative_sums(
     per_value = df.groupBy(order).agg(F.sum(value).alias("_vs"))
     per_value_running = global_prefix_sum(per_value, [order], "_vs", range_name, blocks).drop("_vs")
     return null_safe_join(by_rows, per_value_running, [order])
+
+
+# A key with more rows than this is split over several tasks by the positional operators.
+HOT_KEY_ROWS = 5_000_000
+NEIGHBOUR_COLUMNS = ["_pos", "_prev1", "_prev2", "_next1", "_next2", "_first"]
+
+
+def _plain_neighbours(df: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in order])
+    v = F.col(f"`{value}`")
+    return df.select(
+        "*",
+        F.row_number().over(w).cast("bigint").alias("_pos"),
+        F.lag(v, 1).over(w).alias("_prev1"),
+        F.lag(v, 2).over(w).alias("_prev2"),
+        F.lead(v, 1).over(w).alias("_next1"),
+        F.lead(v, 2).over(w).alias("_next2"),
+        F.first(v).over(w.rowsBetween(UNBOUNDED, Window.currentRow)).alias("_first"),
+    )
+
+
+def _blocked_neighbours(df: DataFrame, key: str, order: Sequence[str], value: str, blocks: int) -> DataFrame:
+    columns = df.columns
+    v = F.col(f"`{value}`")
+    # Row ids break ties between identical rows; the checkpoint inside ordered_blocks fixes
+    # both the ids and the blocks once for all branches below.
+    ordering = [*order, "_rid"]
+    blocked = ordered_blocks(df.withColumn("_rid", F.monotonically_increasing_id()), [key, *ordering], blocks)
+    sort = [F.col(f"`{c}`").asc_nulls_first() for c in ordering]
+    local = Window.partitionBy("_blk", key).orderBy(*sort)
+    L = blocked.select(
+        "*",
+        F.row_number().over(local).alias("_lrn"),
+        F.count(F.lit(1)).over(Window.partitionBy("_blk", key)).alias("_lcnt"),
+        F.lag(v, 1).over(local).alias("_l1"),
+        F.lag(v, 2).over(local).alias("_l2"),
+        F.lead(v, 1).over(local).alias("_n1"),
+        F.lead(v, 2).over(local).alias("_n2"),
+    )
+    # The first two and last two rows of each (block, key): at most four per block. Their
+    # neighbours across block edges are always among these rows.
+    edges = L.where((F.col("_lrn") <= 2) | (F.col("_lrn") > F.col("_lcnt") - 2)).select(key, *ordering, value)
+    across = Window.partitionBy(key).orderBy(*sort)
+    fixes = edges.select(
+        key,
+        "_rid",
+        F.lag(v, 1).over(across).alias("_e1p"),
+        F.lag(v, 2).over(across).alias("_e2p"),
+        F.lead(v, 1).over(across).alias("_e1n"),
+        F.lead(v, 2).over(across).alias("_e2n"),
+        F.first(v).over(across.rowsBetween(UNBOUNDED, Window.currentRow)).alias("_kfirst"),
+    )
+    firsts = fixes.groupBy(key).agg(F.min_by("_kfirst", "_rid").alias("_first"))
+    sizes = blocked.groupBy("_blk", key).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(key).orderBy("_blk").rowsBetween(UNBOUNDED, -1)
+    offsets = sizes.select("_blk", key, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"))
+    # All three lookups are bounded by the number of blocks and hot keys.
+    joined = (
+        L.join(F.broadcast(offsets), ["_blk", key])
+        .join(F.broadcast(fixes.drop(key)), "_rid", "left")
+        .join(F.broadcast(firsts), key)
+    )
+    lrn, lcnt = F.col("_lrn"), F.col("_lcnt")
+    return joined.select(
+        *[F.col(f"`{c}`") for c in columns],
+        (F.col("_before") + lrn).cast("bigint").alias("_pos"),
+        F.when(lrn > 1, F.col("_l1")).otherwise(F.col("_e1p")).alias("_prev1"),
+        F.when(lrn > 2, F.col("_l2")).otherwise(F.col("_e2p")).alias("_prev2"),
+        F.when(lrn < lcnt, F.col("_n1")).otherwise(F.col("_e1n")).alias("_next1"),
+        F.when(lrn < lcnt - 1, F.col("_n2")).otherwise(F.col("_e2n")).alias("_next2"),
+        F.col("_first"),
+    )
+
+
+def positional_neighbours(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    hot_rows: int = HOT_KEY_ROWS,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Each row's place among the rows of its ``key`` in ascending, NULLs-first ``order``.
+
+    Adds ``_pos`` (1..n), ``_prev1``/``_prev2`` and ``_next1``/``_next2`` (``value`` one and
+    two rows before and after; NULL past either end) and ``_first`` (``value`` of the key's
+    first row). Rows tied on ``order`` must be interchangeable.
+
+    Keys with at most ``hot_rows`` rows use an ordinary window. Larger keys are cut into
+    ordered blocks of about ``block_rows`` rows, windowed block by block, and stitched
+    together through the first and last two rows of each block, so no task holds a whole
+    hot key. Finding the hot keys costs one aggregate over the key column.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > hot_rows)
+    stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.sum("_n").alias("rows")).first()
+    if not stats["keys"]:
+        return _plain_neighbours(df, key, order, value)
+    # At most (rows / hot_rows) keys: a bounded broadcast.
+    hot_keys = F.broadcast(hot.select(key))
+    blocks = max(2, -(-int(stats["rows"]) // block_rows))
+    cold = _plain_neighbours(df.join(hot_keys, key, "left_anti"), key, order, value)
+    warm = _blocked_neighbours(df.join(hot_keys, key, "left_semi"), key, order, value, blocks)
+    return cold.unionByName(warm)
+
+
+def keyed_order_values(df: DataFrame, key: str, order: str, value: str, **split) -> DataFrame:
+    """One row per distinct (key, order value): its dense rank among the key's order values
+    (``_dense``) and the largest ``value`` sharing it (``_top``), computed on the distinct
+    pairs with :func:`positional_neighbours`."""
+    distinct = df.groupBy(key, order).agg(F.max(value).alias("_top"))
+    ranked = positional_neighbours(distinct, key, [order], "_top", **split)
+    return ranked.select(key, order, F.col("_pos").cast("int").alias("_dense"), "_top")

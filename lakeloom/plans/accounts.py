@@ -2,18 +2,25 @@
 
 Transactions of an account are ordered by date; where rows must be placed one by one (ROWS
 frames, lead/lag, row numbers) they are further ordered by amount with NULLs first, and rows
-still tied are identical, so the order among them does not change any result.
+still tied are identical, so the order among them does not change any result. Accounts too
+large for one task are split over several (see ``positional_neighbours``).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import utc_date
-from lakeloom.operators.windows import global_cumulative_sums, running_range_stats
+from lakeloom.operators.windows import (
+    global_cumulative_sums,
+    keyed_order_values,
+    null_safe_join,
+    positional_neighbours,
+    running_range_stats,
+)
 from lakeloom.session import read_table
 
 TXN_COLUMNS = ["AccountId", "TranDate", "TranAmt"]
@@ -23,10 +30,6 @@ def _txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "account_txns").select(*TXN_COLUMNS)
 
 
-def _by_position() -> Window:
-    return Window.partitionBy("AccountId").orderBy(F.col("TranDate").asc(), F.col("TranAmt").asc_nulls_first())
-
-
 def account_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total of amounts per account up to and including each date."""
     return running_range_stats(
@@ -58,20 +61,28 @@ FROM account_txns WINDOW w AS (PARTITION BY AccountId ORDER BY TranDate)
 """
 
 
-def account_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def _neighbours(spark: SparkSession, data_dir: str, split: dict) -> DataFrame:
+    return positional_neighbours(
+        _txns(spark, data_dir), "AccountId", ["TranDate", "TranAmt"], "TranAmt", **split
+    )
+
+
+def account_sliding_stats(spark: SparkSession, data_dir: str, **split) -> DataFrame:
     """Statistics over each transaction and the two before it in its account, plus its
-    position in the account."""
-    w = _by_position()
-    frame = w.rowsBetween(-2, Window.currentRow)
-    amt = F.col("TranAmt")
-    return _txns(spark, data_dir).select(
+    position in the account. Large accounts are split over tasks (see
+    :func:`positional_neighbours`); ``split`` tunes that."""
+    rows = _neighbours(spark, data_dir, split)
+    frame = [F.col("TranAmt"), F.col("_prev1"), F.col("_prev2")]
+    present = sum((c.isNotNull().cast("int") for c in frame), F.lit(0))
+    total = F.when(present > 0, sum((F.coalesce(c, F.lit(0)) for c in frame), F.lit(0)))
+    return rows.select(
         *TXN_COLUMNS,
-        F.try_divide(F.sum(amt).over(frame).cast("double"), F.count(amt).over(frame).cast("double")).alias("SlideAvg"),
-        F.count(F.lit(1)).over(frame).alias("SlideQty"),
-        F.min(amt).over(frame).alias("SlideMin"),
-        F.max(amt).over(frame).alias("SlideMax"),
-        F.sum(amt).over(frame).cast("decimal(28,2)").alias("SlideTotal"),
-        F.row_number().over(w).alias("RN"),
+        F.try_divide(total.cast("double"), present.cast("double")).alias("SlideAvg"),
+        F.least(F.col("_pos"), F.lit(3)).cast("bigint").alias("SlideQty"),
+        F.least(*frame).alias("SlideMin"),
+        F.greatest(*frame).alias("SlideMax"),
+        total.cast("decimal(28,2)").alias("SlideTotal"),
+        F.col("_pos").cast("int").alias("RN"),
     )
 
 
@@ -87,23 +98,23 @@ WINDOW w AS (PARTITION BY AccountId ORDER BY TranDate, TranAmt NULLS FIRST),
 """
 
 
-def account_first_last_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_first_last_values(spark: SparkSession, data_dir: str, **split) -> DataFrame:
     """First and last amounts under whole-account, same-date and three-row frames.
 
     The last amount among rows sharing a date is, in (amount, NULLs first) order, the
-    largest amount of that date, so it is a per-(account, date) maximum.
+    largest amount of that date, so it comes from the per-(account, date) table.
     """
-    w = _by_position()
+    rows = _neighbours(spark, data_dir, split)
+    dates = keyed_order_values(_txns(spark, data_dir), "AccountId", "TranDate", "TranAmt", **split)
+    joined = null_safe_join(rows, dates, ["AccountId", "TranDate"])
     amt = F.col("TranAmt")
-    same_date = Window.partitionBy("AccountId", "TranDate")
-    first_row = F.first(amt).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return _txns(spark, data_dir).select(
+    return joined.select(
         *TXN_COLUMNS,
-        first_row.alias("FirstRows"),
-        first_row.alias("FirstRange"),
-        F.first(amt).over(w.rowsBetween(-2, Window.currentRow)).alias("First3"),
+        F.col("_first").alias("FirstRows"),
+        F.col("_first").alias("FirstRange"),
+        F.when(F.col("_pos") >= 3, F.col("_prev2")).otherwise(F.col("_first")).alias("First3"),
         amt.alias("LastRows"),
-        F.max(amt).over(same_date).alias("LastRange"),
+        F.col("_top").alias("LastRange"),
         amt.alias("Last3"),
     )
 
@@ -122,16 +133,15 @@ FROM account_txns WINDOW w AS (PARTITION BY AccountId ORDER BY TranDate, TranAmt
 """
 
 
-def account_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_lead_lag(spark: SparkSession, data_dir: str, **split) -> DataFrame:
     """Amounts one and two transactions later and earlier in the account."""
-    w = _by_position()
-    amt = F.col("TranAmt")
-    return _txns(spark, data_dir).select(
+    rows = _neighbours(spark, data_dir, split)
+    return rows.select(
         *TXN_COLUMNS,
-        F.lead(amt, 1).over(w).alias("Lead1"),
-        F.lead(amt, 2).over(w).alias("Lead2"),
-        F.lag(amt, 1).over(w).alias("Lag1"),
-        F.lag(amt, 2).over(w).alias("Lag2"),
+        F.col("_next1").alias("Lead1"),
+        F.col("_next2").alias("Lead2"),
+        F.col("_prev1").alias("Lag1"),
+        F.col("_prev2").alias("Lag2"),
     )
 
 
@@ -142,13 +152,12 @@ FROM account_txns WINDOW w AS (PARTITION BY AccountId ORDER BY TranDate, TranAmt
 """
 
 
-def account_row_number_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_row_number_dense_rank(spark: SparkSession, data_dir: str, **split) -> DataFrame:
     """Position of each transaction in its account, and the rank of its date without gaps."""
-    w = _by_position()
-    by_date = Window.partitionBy("AccountId").orderBy("TranDate")
-    return _txns(spark, data_dir).select(
-        *TXN_COLUMNS, F.row_number().over(w).alias("RowNum"), F.dense_rank().over(by_date).alias("DenseRank")
-    )
+    rows = _neighbours(spark, data_dir, split)
+    dates = keyed_order_values(_txns(spark, data_dir), "AccountId", "TranDate", "TranAmt", **split)
+    joined = null_safe_join(rows, dates, ["AccountId", "TranDate"])
+    return joined.select(*TXN_COLUMNS, F.col("_pos").cast("int").alias("RowNum"), F.col("_dense").alias("DenseRank"))
 
 
 ACCOUNT_ROW_NUMBER_DENSE_RANK_SQL = """
