@@ -30,11 +30,17 @@ def dense_rank_top_per_group(
 ) -> DataFrame:
     """Rows whose ``score`` is among the ``k`` best distinct scores of their ``group``.
 
-    Dense rank (equal scores share a rank, no gaps) is computed on the distinct
-    (group, score) pairs -- pre-aggregated map-side -- and joined back, so a large group is
-    never ranked row by row in one task.
+    Dense rank (equal scores share a rank, no gaps) is the position of the score among the
+    group's distinct (group, score) pairs -- pre-aggregated map-side -- and is joined back,
+    so a large group is never ranked row by row in one task; a group with very many
+    distinct scores is itself split (see :func:`positional_neighbours`). NULL scores rank
+    last.
     """
-    pairs = df.select(group, score).distinct()
-    s = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_last()
-    ranked = pairs.withColumn(rank_name, F.row_number().over(Window.partitionBy(group).orderBy(s)))
-    return null_safe_join(df, ranked.where(F.col(rank_name) <= k), [group, score])
+    from lakeloom.operators.windows import positional_neighbours
+
+    s = F.col(score)
+    sort_key = F.when(s.isNotNull(), -s if descending else s)
+    pairs = df.select(group, score).distinct().withColumn("_sort", sort_key).withColumn("_nulls", s.isNull())
+    ranked = positional_neighbours(pairs, group, ["_nulls", "_sort"], score)
+    top = ranked.where(F.col("_pos") <= k).select(group, score, F.col("_pos").cast("int").alias(rank_name))
+    return null_safe_join(df, top, [group, score])
