@@ -193,3 +193,30 @@ FROM (SELECT Country, CAST(date_trunc('month', try_strptime(InvoiceDate, '%m/%d/
              CAST(sum(Quantity * CAST(UnitPrice AS DECIMAL(20,6))) AS DOUBLE) AS revenue
       FROM retail_lines WHERE try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') IS NOT NULL GROUP BY 1, 2)
 """
+
+
+def files_admitting(df: DataFrame, column: str, value: str, layout: str) -> DataFrame:
+    """For one stored layout: its data files, the files whose ``column`` min/max range admits
+    ``value`` (those a lookup cannot skip), and the rows that match."""
+    per_file = df.groupBy(F.col("_metadata.file_path").alias("_file")).agg(
+        F.min(column).alias("_lo"), F.max(column).alias("_hi"), F.count_if(F.col(column) == F.lit(value)).alias("_hits")
+    )
+    admits = (F.col("_lo") <= F.lit(value)) & (F.col("_hi") >= F.lit(value))
+    return per_file.agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(admits).alias("files_admitting"), F.sum("_hits").alias("rows_matching")
+    ).select(F.lit(layout).alias("layout"), "files", "files_admitting", F.col("rows_matching").cast("bigint"))
+
+
+def retail_lookup_files_scanned(
+    spark: SparkSession, data_dir: str, code: str = DEFAULT_STOCK_CODE, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Files a stock-code lookup must open under three layouts of the retail lines: as
+    stored by country, compacted, and clustered by stock code."""
+    stored = store_partitioned(spark, data_dir)
+    compacted = fresh_location(spark, "retail_compacted")
+    clustered = fresh_location(spark, "retail_clustered")
+    compact_dataset(spark, stored, compacted, ["Country"], rows_per_file)
+    cluster_dataset(spark, stored, clustered, ["Country"], "StockCode", rows_per_file)
+    layouts = [("stored", stored), ("compacted", compacted), ("clustered", clustered)]
+    parts = [files_admitting(spark.read.parquet(path), "StockCode", code, name) for name, path in layouts]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -93,3 +93,14 @@ def test_load_history_total(spark):
     d = data_dir("odd")
     rows = retail.retail_load_history(spark, d).orderBy("load_date").collect()
     assert rows[-1].cumulative_rows == spark.read.parquet(f"{d}/retail_lines.parquet").count()
+
+
+def test_lookup_files_scanned(spark):
+    d = data_dir()
+    rows = {r.layout: r for r in retail.retail_lookup_files_scanned(spark, d, rows_per_file=700).collect()}
+    assert set(rows) == {"stored", "compacted", "clustered"}
+    matching = duck_rows(retail.RETAIL_STOCKCODE_LOOKUP_SQL, d)
+    for r in rows.values():
+        assert r.rows_matching == len(matching)
+        assert 0 < r.files_admitting <= r.files
+    assert rows["clustered"].files_admitting < rows["compacted"].files_admitting
