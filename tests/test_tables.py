@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from lakeloom.operators.catalog import list_tables, save_managed_table, truncate_tables
 from lakeloom.plans import credits, films
