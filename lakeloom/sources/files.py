@@ -8,6 +8,8 @@ missing value: both are read back as NULL.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,6 +27,8 @@ CSV_OPTIONS = {
 
 JSON_MODES = {"keep": "PERMISSIVE", "drop": "DROPMALFORMED", "fail": "FAILFAST"}
 
+log = logging.getLogger("lakeloom")
+
 
 def read_csv(
     spark: SparkSession,
@@ -80,7 +84,9 @@ def delimited_to_parquet(
     """
     read_csv(spark, source, schema=schema, sep=sep).write.mode("overwrite").parquet(target)
     stored = spark.read.parquet(target)
-    return stored, stored.count()
+    rows = stored.count()
+    log.info("stored %d rows from %s as Parquet at %s", rows, source, target)
+    return stored, rows
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
