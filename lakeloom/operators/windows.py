@@ -202,9 +202,17 @@ HOT_KEY_ROWS = 5_000_000
 NEIGHBOUR_COLUMNS = ["_pos", "_prev1", "_prev2", "_next1", "_next2", "_first"]
 
 
-def _plain_neighbours(df: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+def _plain_neighbours(df: DataFrame, key: str, order: Sequence[str], value: str, peers: str | None = None) -> DataFrame:
     w = Window.partitionBy(key).orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in order])
     v = F.col(f"`{value}`")
+    extra = []
+    if peers:
+        # Same partitioning by key: these windows add no exchange.
+        by_peer = Window.partitionBy(key).orderBy(F.col(f"`{peers}`").asc_nulls_first())
+        extra = [
+            F.dense_rank().over(by_peer).cast("int").alias("_dense"),
+            F.max(v).over(Window.partitionBy(key, peers)).alias("_peer_max"),
+        ]
     return df.select(
         "*",
         F.row_number().over(w).cast("bigint").alias("_pos"),
@@ -213,6 +221,7 @@ def _plain_neighbours(df: DataFrame, key: str, order: Sequence[str], value: str)
         F.lead(v, 1).over(w).alias("_next1"),
         F.lead(v, 2).over(w).alias("_next2"),
         F.first(v).over(w.rowsBetween(UNBOUNDED, Window.currentRow)).alias("_first"),
+        *extra,
     )
 
 
@@ -276,6 +285,7 @@ def positional_neighbours(
     value: str,
     hot_rows: int = HOT_KEY_ROWS,
     block_rows: int = BLOCK_ROWS,
+    peers: str | None = None,
 ) -> DataFrame:
     """Each row's place among the rows of its ``key`` in ascending, NULLs-first ``order``.
 
@@ -287,17 +297,25 @@ def positional_neighbours(
     ordered blocks of about ``block_rows`` rows, windowed block by block, and stitched
     together through the first and last two rows of each block, so no task holds a whole
     hot key. Finding the hot keys costs one aggregate over the key column.
+
+    With ``peers`` (a column whose equal values are peers, such as a date) it also adds
+    ``_dense``, the dense rank of the row's ``peers`` value within the key, and
+    ``_peer_max``, the largest ``value`` among its peers.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > hot_rows)
     stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.sum("_n").alias("rows")).first()
     if not stats["keys"]:
-        return _plain_neighbours(df, key, order, value)
+        return _plain_neighbours(df, key, order, value, peers)
     # At most (rows / hot_rows) keys: a bounded broadcast.
     hot_keys = F.broadcast(hot.select(key))
     blocks = max(2, -(-int(stats["rows"]) // block_rows))
-    cold = _plain_neighbours(df.join(hot_keys, key, "left_anti"), key, order, value)
-    warm = _blocked_neighbours(df.join(hot_keys, key, "left_semi"), key, order, value, blocks)
+    cold = _plain_neighbours(df.join(hot_keys, key, "left_anti"), key, order, value, peers)
+    hot_rows_df = df.join(hot_keys, key, "left_semi")
+    warm = _blocked_neighbours(hot_rows_df, key, order, value, blocks)
+    if peers:
+        per_peer = keyed_order_values(hot_rows_df, key, peers, value, hot_rows=hot_rows, block_rows=block_rows)
+        warm = null_safe_join(warm, per_peer.withColumnsRenamed({"_top": "_peer_max"}), [key, peers])
     return cold.unionByName(warm)
 
 
@@ -306,5 +324,5 @@ def keyed_order_values(df: DataFrame, key: str, order: str, value: str, **split)
     (``_dense``) and the largest ``value`` sharing it (``_top``), computed on the distinct
     pairs with :func:`positional_neighbours`."""
     distinct = df.groupBy(key, order).agg(F.max(value).alias("_top"))
-    ranked = positional_neighbours(distinct, key, [order], "_top", **split)
+    ranked = positional_neighbours(distinct, key, [order], "_top", peers=None, **split)
     return ranked.select(key, order, F.col("_pos").cast("int").alias("_dense"), "_top")

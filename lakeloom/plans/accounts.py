@@ -14,13 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import utc_date
-from lakeloom.operators.windows import (
-    global_cumulative_sums,
-    keyed_order_values,
-    null_safe_join,
-    positional_neighbours,
-    running_range_stats,
-)
+from lakeloom.operators.windows import global_cumulative_sums, positional_neighbours, running_range_stats
 from lakeloom.session import read_table
 
 TXN_COLUMNS = ["AccountId", "TranDate", "TranAmt"]
@@ -61,9 +55,9 @@ FROM account_txns WINDOW w AS (PARTITION BY AccountId ORDER BY TranDate)
 """
 
 
-def _neighbours(spark: SparkSession, data_dir: str, split: dict) -> DataFrame:
+def _neighbours(spark: SparkSession, data_dir: str, split: dict, peers: str | None = None) -> DataFrame:
     return positional_neighbours(
-        _txns(spark, data_dir), "AccountId", ["TranDate", "TranAmt"], "TranAmt", **split
+        _txns(spark, data_dir), "AccountId", ["TranDate", "TranAmt"], "TranAmt", peers=peers, **split
     )
 
 
@@ -102,19 +96,17 @@ def account_first_last_values(spark: SparkSession, data_dir: str, **split) -> Da
     """First and last amounts under whole-account, same-date and three-row frames.
 
     The last amount among rows sharing a date is, in (amount, NULLs first) order, the
-    largest amount of that date, so it comes from the per-(account, date) table.
+    largest amount of that date.
     """
-    rows = _neighbours(spark, data_dir, split)
-    dates = keyed_order_values(_txns(spark, data_dir), "AccountId", "TranDate", "TranAmt", **split)
-    joined = null_safe_join(rows, dates, ["AccountId", "TranDate"])
+    rows = _neighbours(spark, data_dir, split, peers="TranDate")
     amt = F.col("TranAmt")
-    return joined.select(
+    return rows.select(
         *TXN_COLUMNS,
         F.col("_first").alias("FirstRows"),
         F.col("_first").alias("FirstRange"),
         F.when(F.col("_pos") >= 3, F.col("_prev2")).otherwise(F.col("_first")).alias("First3"),
         amt.alias("LastRows"),
-        F.col("_top").alias("LastRange"),
+        F.col("_peer_max").alias("LastRange"),
         amt.alias("Last3"),
     )
 
@@ -154,10 +146,8 @@ FROM account_txns WINDOW w AS (PARTITION BY AccountId ORDER BY TranDate, TranAmt
 
 def account_row_number_dense_rank(spark: SparkSession, data_dir: str, **split) -> DataFrame:
     """Position of each transaction in its account, and the rank of its date without gaps."""
-    rows = _neighbours(spark, data_dir, split)
-    dates = keyed_order_values(_txns(spark, data_dir), "AccountId", "TranDate", "TranAmt", **split)
-    joined = null_safe_join(rows, dates, ["AccountId", "TranDate"])
-    return joined.select(*TXN_COLUMNS, F.col("_pos").cast("int").alias("RowNum"), F.col("_dense").alias("DenseRank"))
+    rows = _neighbours(spark, data_dir, split, peers="TranDate")
+    return rows.select(*TXN_COLUMNS, F.col("_pos").cast("int").alias("RowNum"), F.col("_dense").alias("DenseRank"))
 
 
 ACCOUNT_ROW_NUMBER_DENSE_RANK_SQL = """
