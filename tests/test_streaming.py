@@ -62,3 +62,19 @@ def test_tags_are_case_insensitive(spark):
     df = spark.createDataFrame(rows, "partition int, offset bigint, value string")
     got = {r.tag: r["count"] for r in streams.tag_counts(df).collect()}
     assert got == {"sparkdays": 2, "x": 1}
+
+
+def test_publish_on_a_timer_then_stop(spark, tmp_path, batch_feed):
+    source, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
+    land(spark, source, SLICES, 0, SLICES)
+    other = spark.readStream.format("rate").option("rowsPerSecond", 1).load().writeStream.format("noop").queryName("bystander").start()
+    stream = streams.lang_counts(streams.read_feed_files(spark, source, 2))
+    query = streams.publish(stream, "langs_timed", ckpt, sink="memory", available_now=False, trigger_seconds=1)
+    try:
+        query.processAllAvailable()
+        got = streams.published_table(spark, "langs_timed", sink="memory")
+        assert_same_rows(got.collect(), streams.lang_counts(batch_feed).collect())
+    finally:
+        query.stop()
+    assert other.isActive
+    other.stop()
