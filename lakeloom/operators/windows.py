@@ -7,7 +7,10 @@ so a key that holds a large share of the rows never has to sit in one task as ra
 Cumulative sums over a whole table (no partition key) use a two-level prefix sum: the rows are
 range-partitioned into ordered blocks and checkpointed, each block is summed, the few block
 totals are prefix-summed and broadcast back, and a window within each block adds the rest.
-Keys too large for one task are split into such blocks in the same way.
+
+Row-by-row windows per key (positions, neighbours one and two rows away, first values) use an
+ordinary window for ordinary keys; keys too large for one task are cut into such ordered
+blocks and stitched together through the rows at the block edges.
 """
 
 from __future__ import annotations
@@ -199,7 +202,6 @@ def global_cumulative_sums(
 
 # A key with more rows than this is split over several tasks by the positional operators.
 HOT_KEY_ROWS = 5_000_000
-NEIGHBOUR_COLUMNS = ["_pos", "_prev1", "_prev2", "_next1", "_next2", "_first"]
 
 
 def _plain_neighbours(df: DataFrame, key: str, order: Sequence[str], value: str, peers: str | None = None) -> DataFrame:
