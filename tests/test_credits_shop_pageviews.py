@@ -166,3 +166,10 @@ def test_partition_profile_covers_all_rows(spark):
     prof = pageviews.pageviews_partition_profile(spark, d)
     assert prof.agg(F.sum("rows")).first()[0] == spark.read.parquet(f"{d}/page_views.parquet").count()
     assert prof.where("rows = 0").count() == 0
+
+
+def test_partition_sweep_timings(spark):
+    variants = [("repartition", 4), ("coalesce", 2)]
+    rows = pageviews.pageviews_partition_sweep_timings(spark, data_dir(), variants=variants).collect()
+    assert [(r.method, r.n) for r in rows] == variants
+    assert all(r.seconds > 0 for r in rows)
