@@ -2,7 +2,8 @@
 
 Running aggregates over a RANGE frame (every row up to and including the current order value)
 are computed on a pre-aggregated table -- one row per (key, order value) -- and joined back,
-so a key that holds a large share of the rows never has to sit in one task as raw rows.
+so a key that holds a large share of the rows never has to sit in one task as raw rows; a key
+with very many distinct order values is further cut into ordered blocks.
 
 Cumulative sums over a whole table (no partition key) use a two-level prefix sum: the rows are
 range-partitioned into ordered blocks and checkpointed, each block is summed, the few block
@@ -21,6 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNBOUNDED = Window.unboundedPreceding
+# A key with more rows than this is split over several tasks by the window operators.
+HOT_KEY_ROWS = 5_000_000
+# Rows per ordered block when a table or a hot key is cut into blocks.
+BLOCK_ROWS = 1_000_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,6 +38,43 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+RUNNING_PARTS = {
+    "_sum": (F.sum, F.sum),
+    "_n": (F.count, F.sum),
+    "_rows": (None, F.sum),
+    "_min": (F.min, F.min),
+    "_max": (F.max, F.max),
+}
+
+
+def _running_plain(daily: DataFrame, key: str, order: str) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first()).rowsBetween(UNBOUNDED, Window.currentRow)
+    return daily.select(key, order, *[combine(p).over(w).alias(f"_r{p}") for p, (_, combine) in RUNNING_PARTS.items()])
+
+
+def _running_blocked(daily: DataFrame, key: str, order: str, blocks: int) -> DataFrame:
+    blocked = ordered_blocks(daily, [key, order], blocks)
+    local = Window.partitionBy("_blk", key).orderBy(F.col(order).asc_nulls_first()).rowsBetween(
+        UNBOUNDED, Window.currentRow
+    )
+    runs = blocked.select("_blk", key, order, *[c(p).over(local).alias(f"_l{p}") for p, (_, c) in RUNNING_PARTS.items()])
+    totals = blocked.groupBy("_blk", key).agg(*[c(p).alias(f"_t{p}") for p, (_, c) in RUNNING_PARTS.items()])
+    before = Window.partitionBy(key).orderBy("_blk").rowsBetween(UNBOUNDED, -1)
+    # One row per (block, key): bounded by the block count plus the keys.
+    offsets = totals.select("_blk", key, *[c(f"_t{p}").over(before).alias(f"_o{p}") for p, (_, c) in RUNNING_PARTS.items()])
+    joined = runs.join(F.broadcast(offsets), ["_blk", key])
+
+    def add(p: str) -> Column:
+        a, b = F.col(f"_l{p}"), F.col(f"_o{p}")
+        if p == "_min":
+            return F.least(a, b)
+        if p == "_max":
+            return F.greatest(a, b)
+        return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+
+    return joined.select(key, order, *[add(p).alias(f"_r{p}") for p in RUNNING_PARTS])
+
+
 def running_range_stats(
     df: DataFrame,
     key: str,
@@ -40,6 +82,8 @@ def running_range_stats(
     value: str,
     names: dict[str, str],
     sum_type: str | None = None,
+    hot_rows: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Running aggregates per ``key`` in ``order``, over a RANGE frame (ties share results).
 
@@ -47,32 +91,42 @@ def running_range_stats(
     Aggregates of ``value`` ignore NULLs and are NULL when the frame has none; 'count_rows'
     counts rows, NULL values included. ``sum_type`` casts the running sum (for example to
     keep a decimal's input precision + 10).
+
+    The frame is computed on one row per (key, order value), combined map-side. A key with
+    more than ``hot_rows`` distinct order values is cut into ordered blocks of about
+    ``block_rows`` of them, so no task holds a whole hot key.
     """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    block_rows = BLOCK_ROWS if block_rows is None else block_rows
     v = F.col(value)
     daily = df.groupBy(key, order).agg(
-        F.sum(v).alias("_sum"),
-        F.count(v).alias("_n"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(v).alias("_min"),
-        F.max(v).alias("_max"),
+        *[(F.count(F.lit(1)) if part is None else part(v)).alias(p) for p, (part, _) in RUNNING_PARTS.items()]
     )
-    w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first()).rowsBetween(UNBOUNDED, Window.currentRow)
-    run_sum = F.sum("_sum").over(w)
-    if sum_type:
-        run_sum = run_sum.cast(sum_type)
-    run_n = F.sum("_n").over(w)
+    counts = daily.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
+    hot = counts.where(F.col("_k") > hot_rows)
+    stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.sum("_k").alias("rows")).first()
+    if not stats["keys"]:
+        running = _running_plain(daily, key, order)
+    else:
+        # At most (distinct pairs / hot_rows) keys: a bounded broadcast.
+        hot_keys = F.broadcast(hot.select(key))
+        blocks = max(2, -(-int(stats["rows"]) // block_rows))
+        cold = _running_plain(daily.join(hot_keys, key, "left_anti"), key, order)
+        warm = _running_blocked(daily.join(hot_keys, key, "left_semi"), key, order, blocks)
+        running = cold.unionByName(warm)
+    run_sum = F.col("_r_sum").cast(sum_type) if sum_type else F.col("_r_sum")
     out = {
-        "avg": F.try_divide(F.sum("_sum").over(w).cast("double"), run_n.cast("double")),
-        "count_rows": F.sum("_rows").over(w).cast("bigint"),
-        "min": F.min("_min").over(w),
-        "max": F.max("_max").over(w),
+        "avg": F.try_divide(F.col("_r_sum").cast("double"), F.col("_r_n").cast("double")),
+        "count_rows": F.col("_r_rows").cast("bigint"),
+        "min": F.col("_r_min"),
+        "max": F.col("_r_max"),
         "sum": run_sum,
     }
     unknown = set(names) - set(out)
     if unknown:
         raise ValueError(f"unknown running aggregates {sorted(unknown)}")
-    running = daily.select(key, order, *[out[k].alias(n) for k, n in names.items()])
-    return null_safe_join(df, running, [key, order])
+    result = running.select(key, order, *[out[k].alias(n) for k, n in names.items()])
+    return null_safe_join(df, result, [key, order])
 
 
 def _sort_key(values: tuple) -> tuple:
@@ -125,10 +179,6 @@ def range_block(df: DataFrame, columns: Sequence[str], blocks: int, sample_per_b
     return tree(0, len(bounds))
 
 
-# Rows per ordered block when a table or a hot key is cut into blocks.
-BLOCK_ROWS = 1_000_000
-
-
 def ordered_blocks(df: DataFrame, order: Sequence[str], blocks: int) -> DataFrame:
     """``df`` cut into ``blocks`` contiguous ranges of ascending, NULLs-first ``order``,
     numbered in order in ``_blk``, and checkpointed.
@@ -200,8 +250,6 @@ def global_cumulative_sums(
     return null_safe_join(by_rows, per_value_running, [order])
 
 
-# A key with more rows than this is split over several tasks by the positional operators.
-HOT_KEY_ROWS = 5_000_000
 
 
 def _plain_neighbours(df: DataFrame, key: str, order: Sequence[str], value: str, peers: str | None = None) -> DataFrame:

@@ -24,10 +24,11 @@ def _txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "account_txns").select(*TXN_COLUMNS)
 
 
-def account_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_running_total(spark: SparkSession, data_dir: str, **split) -> DataFrame:
     """Running total of amounts per account up to and including each date."""
     return running_range_stats(
-        _txns(spark, data_dir), "AccountId", "TranDate", "TranAmt", {"sum": "RunTotalAmt"}, sum_type="decimal(28,2)"
+        _txns(spark, data_dir), "AccountId", "TranDate", "TranAmt", {"sum": "RunTotalAmt"},
+        sum_type="decimal(28,2)", **split,
     )
 
 
@@ -38,11 +39,11 @@ FROM account_txns
 """
 
 
-def account_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_running_stats(spark: SparkSession, data_dir: str, **split) -> DataFrame:
     """Running average, row count, minimum, maximum and total per account and date."""
     names = {"avg": "RunAvg", "count_rows": "RunQty", "min": "RunMin", "max": "RunMax", "sum": "RunTotal"}
     return running_range_stats(
-        _txns(spark, data_dir), "AccountId", "TranDate", "TranAmt", names, sum_type="decimal(28,2)"
+        _txns(spark, data_dir), "AccountId", "TranDate", "TranAmt", names, sum_type="decimal(28,2)", **split
     )
 
 
