@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries of the plan modules."""
+"""DuckDB SQL fragments shared by the SQL statements that restate the jobs' results."""
 
 from __future__ import annotations
 

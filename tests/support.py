@@ -1,4 +1,4 @@
-"""Shared test helpers: table folders, DuckDB reference runs and row comparison."""
+"""Shared test helpers: table folders, DuckDB runs of the restating SQL and row comparison."""
 
 from __future__ import annotations
 

@@ -39,7 +39,7 @@ def _as_int(v, bound):
     return v
 
 
-def reference_parse(value):
+def brute_force_parse(value):
     """Brute-force reading of one feed value: None if not a record, 'BAD' if malformed,
     else a dict of the message fields."""
     if value is None or value.strip() == "":
@@ -79,10 +79,10 @@ def feed_rows(spark, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_permissive_matches_reference(spark, folder):
+def test_permissive_matches_brute_force(spark, folder):
     want = []
     for r in feed_rows(spark, folder):
-        m = reference_parse(r.value)
+        m = brute_force_parse(r.value)
         if m is None:
             continue
         if m == "BAD":
@@ -153,13 +153,13 @@ def test_text_sink(spark, folder):
 def _parsed(spark, folder):
     out = []
     for r in feed_rows(spark, folder):
-        m = reference_parse(r.value)
+        m = brute_force_parse(r.value)
         out.append((r, None if m in (None, "BAD") else m))
     return out
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_projections_match_reference(spark, folder):
+def test_projections_match_brute_force(spark, folder):
     d = data_dir(folder)
     parsed = _parsed(spark, folder)
     tags = [(r.partition, r.offset, i, t) for r, m in parsed if m and m["hashTags"] for i, t in enumerate(m["hashTags"])]
