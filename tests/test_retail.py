@@ -104,3 +104,20 @@ def test_lookup_files_scanned(spark):
         assert r.rows_matching == len(matching)
         assert 0 < r.files_admitting <= r.files
     assert rows["clustered"].files_admitting < rows["compacted"].files_admitting
+
+
+def test_compact_with_countries_spread_over_many_splits(spark, tmp_path):
+    from lakeloom.operators.layout import compact_dataset
+
+    d = data_dir()
+    src = str(tmp_path / "spread")
+    lines = spark.read.parquet(f"{d}/retail_lines.parquet")
+    lines.repartition(6).write.partitionBy("Country").parquet(src)
+    assert len(spark.read.parquet(src).inputFiles()) > 40
+    out = compact_dataset(spark, src, str(tmp_path / "dst"), ["Country"], 500)
+    profile = retail.retail_file_profile(spark, d, location=str(tmp_path / "dst")).collect()
+    expected = dict(duck_rows(retail.RETAIL_FILE_PROFILE_ROWS_SQL, d))
+    assert {r.Country: r.rows for r in profile} == expected
+    for r in profile:
+        assert r.files == math.ceil(r.rows / 500), r
+    assert_same_rows(out.select(*lines.columns).collect(), lines.collect())
