@@ -127,8 +127,8 @@ def test_single_quotes_and_empty_values(spark):
 def test_quarantine(spark, tmp_path):
     d = data_dir()
     where = str(tmp_path / "bad")
-    good = posts.post_json_quarantine(spark, d, quarantine=where)
-    bad = spark.read.parquet(where)
+    good = posts.post_json_quarantine(spark, d, quarantine=where, table="quarantined_posts")
+    bad = spark.table("quarantined_posts")
     feed = spark.read.parquet(f"{d}/post_feed.parquet")
     assert bad.columns == ["partition", "offset", "value"]
     assert good.count() + bad.count() == feed.where(F.trim("value") != "").count()
