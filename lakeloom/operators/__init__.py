@@ -1,0 +1,2 @@
+"""DataFrame -> DataFrame building blocks: cleaning, profiling, aggregates, windows, joins,
+ranking, storage layout and catalog tables."""

@@ -1,0 +1 @@
+"""The named jobs, one function (spark, data_dir, ...) -> DataFrame each, by domain."""
