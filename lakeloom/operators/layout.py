@@ -1,7 +1,9 @@
 """Jobs that shape how a dataset is stored: partitioning, compaction, clustering, retention.
 
 None of them rewrites a dataset in place: each writes to a new location and returns the rows
-read back from it, so a failed run never damages its input.
+read back from it, so a failed run never damages its input. A target that already exists is
+an error, never deleted; only the partitioned-dataset writer replaces its location, so that a
+rerun gives the same rows.
 """
 
 from __future__ import annotations
@@ -95,7 +97,7 @@ def compact_dataset(
     grouped = placed.withColumn("_slot", slot).repartition(*[F.col(k) for k in keys], F.col("_slot"))
     (
         grouped.select(*[F.col(f"`{c}`") for c in columns])
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .format(fmt)
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(*keys)
@@ -126,7 +128,7 @@ def cluster_dataset(
     keys = [F.col(f"`{c}`") for c in partition_by]
     arranged = src.repartitionByRange(n, *keys, F.col(key), spread).sortWithinPartitions(*keys, F.col(key))
     (
-        arranged.write.mode("overwrite")
+        arranged.write.mode("errorifexists")
         .format(fmt)
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(*partition_by)
@@ -160,7 +162,7 @@ def retain_snapshots(
     cutoff = as_of - _dt.timedelta(days=days)
     newest = df.select(F.max(utc_date(loaded_at))).scalar()
     kept = df.where((F.col(loaded_at) >= F.lit(cutoff)) | (utc_date(loaded_at) == newest))
-    kept.write.mode("overwrite").format(fmt).save(target)
+    kept.write.mode("errorifexists").format(fmt).save(target)
     return spark.read.format(fmt).load(target).select(*df.columns)
 
 
@@ -208,7 +210,7 @@ def sweep_partition_counts(
         else:
             raise ValueError(f"unknown method {method!r}")
         start = time.perf_counter()
-        job(spread).write.mode("overwrite").parquet(f"{target}/method={method}/n={n}")
+        job(spread).write.mode("errorifexists").parquet(f"{target}/method={method}/n={n}")
         timings.append({"method": method, "n": n, "seconds": time.perf_counter() - start})
     result = spark.read.option("basePath", target).parquet(target)
     body = [c for c in result.columns if c not in ("method", "n")]

@@ -52,9 +52,9 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", **options: str) -> None:
-    """Write CSV with a header, replacing ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("sep", sep).options(**options).csv(path)
+def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists", **options: str) -> None:
+    """Write CSV with a header to ``path`` (by default a new location)."""
+    df.write.mode(mode).options(**CSV_OPTIONS).option("sep", sep).options(**options).csv(path)
 
 
 def read_csv_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, **options: str) -> DataFrame:
@@ -77,12 +77,13 @@ def delimited_to_parquet(
     schema: T.StructType | str,
     sep: str = ",",
 ) -> tuple[DataFrame, int]:
-    """Read delimited text with a declared schema, store it as Parquet, and count the rows.
+    """Read delimited text with a declared schema, store it as Parquet at the new location
+    ``target``, and count the rows.
 
     Returns the stored rows (read back from ``target``) and their count, taken from the
     Parquet files.
     """
-    read_csv(spark, source, schema=schema, sep=sep).write.mode("overwrite").parquet(target)
+    read_csv(spark, source, schema=schema, sep=sep).write.mode("errorifexists").parquet(target)
     stored = spark.read.parquet(target)
     rows = stored.count()
     log.info("stored %d rows from %s as Parquet at %s", rows, source, target)
