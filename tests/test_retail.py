@@ -121,3 +121,16 @@ def test_compact_with_countries_spread_over_many_splits(spark, tmp_path):
     for r in profile:
         assert r.files == math.ceil(r.rows / 500), r
     assert_same_rows(out.select(*lines.columns).collect(), lines.collect())
+
+
+def test_new_location_jobs_never_delete_an_existing_target(spark, tmp_path):
+    d = data_dir()
+    src = retail.store_partitioned(spark, d, str(tmp_path / "src"))
+    taken = tmp_path / "taken"
+    taken.mkdir()
+    (taken / "keep.txt").write_text("not ours")
+    with pytest.raises(Exception):
+        retail.retail_compact(spark, d, source=src, target=str(taken))
+    with pytest.raises(Exception):
+        retail.retail_cluster_stockcode(spark, d, source=src, target=str(taken))
+    assert (taken / "keep.txt").read_text() == "not ours"
