@@ -78,3 +78,11 @@ def test_publish_on_a_timer_then_stop(spark, tmp_path, batch_feed):
         query.stop()
     assert other.isActive
     other.stop()
+
+
+def test_published_table_survives_a_restart_without_new_data(spark, tmp_path, batch_feed):
+    source, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
+    land(spark, source, SLICES, 0, SLICES)
+    streams.top_tags_table(spark, source, "live_again", "tags_again", ckpt)
+    again = streams.top_tags_table(spark, source, "live_again", "tags_again", ckpt)
+    assert_same_rows(again.collect(), streams.tag_counts(batch_feed).collect())

@@ -107,3 +107,13 @@ def test_sum_numeric_and_casts(spark):
     assert got == {"a": (3, 2.5), "b": (3, 1.0)}
     cast = cast_columns(spark.createDataFrame([("1",), ("x",)], "t string"), {"t": "int"})
     assert [r.t for r in cast.collect()] == [1, None]
+
+
+def test_broadcast_only_after_a_size_check(spark):
+    from lakeloom.operators.joins import broadcast_if_small
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    hinted = big.join(broadcast_if_small(small, max_rows=10), "k")._jdf.queryExecution().optimizedPlan().toString()
+    plain = big.join(broadcast_if_small(small, max_rows=9), "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
