@@ -18,17 +18,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     low, high = F.least("a", "b"), F.greatest("a", "b")
     stars = staged(links.select(high.alias("a"), low.alias("b")).where("a <> b").distinct(), "links")
-    seen = None
-    while True:
+    while not _are_stars(stars):
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         stars = staged(smaller.where("a <> b").distinct(), "links")
-        now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == seen:
-            break
-        seen = now
     centres = stars.select(F.col("b").alias("id")).distinct()
     return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(centres.withColumn("component", F.col("id")))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Every id has either one link to a smaller id, or only links to larger ones."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")), F.struct(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e"))
+    return ends.groupBy("e.id").agg(F.sum("e.up").alias("up"), F.max("e.down").alias("down")).where("up + down > 1").isEmpty()

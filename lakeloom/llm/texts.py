@@ -7,7 +7,7 @@ so that memory follows the longest text and not the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -120,3 +120,54 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(width):
         total = total * np.uint64(_BASE) + words[i : len(words) - width + 1 + i]
     return np.unique(mix(total + np.uint64(width)))
+
+
+class SpanCache:
+    """Ids and figures of spans that occur again and again, worked out once and kept in bounded memory.
+
+    Each span has an entry: ``ids[at : at + count]`` and a row of ``figures``. A new span takes the slot of an
+    older one; when the ids reach ``MOST_IDS``, all entries are forgotten.
+    """
+
+    SLOTS = 1 << 21
+    MOST_IDS = 1 << 23
+
+    def __init__(self, figures: int = 0):
+        self.width = figures
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys = np.zeros(self.SLOTS, np.uint64)
+        self.entry = np.zeros(self.SLOTS, np.int32)
+        self.ids = np.zeros(0, np.int32)
+        self.at = np.zeros(0, np.int32)
+        self.count = np.zeros(0, np.int32)
+        self.figures = np.zeros((0, self.width))
+
+    def find(self, keys: np.ndarray, work_out: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The entry of each hash in ``keys``. ``work_out`` gets positions in ``keys`` of new spans, and returns
+        their ids one after another, the number of ids of each, and their figures."""
+        if len(self.ids) > self.MOST_IDS:
+            self._forget()
+        keys = keys | np.uint64(1)
+        slot = (keys >> np.uint64(40)).astype(np.int64) % self.SLOTS
+        entry = self.entry[slot]
+        missing = np.flatnonzero(self.keys[slot] != keys)
+        if len(missing):
+            _, first, back = np.unique(keys[missing], return_index=True, return_inverse=True)
+            new = missing[first]
+            ids, count, figures = work_out(new)
+            number = np.arange(len(self.at), len(self.at) + len(new), dtype=np.int32)
+            self.at = np.concatenate([self.at, (len(self.ids) + np.cumsum(count) - count).astype(np.int32)])
+            self.count = np.concatenate([self.count, count.astype(np.int32)])
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+            self.figures = np.concatenate([self.figures, figures.reshape(-1, self.width)])
+            self.keys[slot[new]], self.entry[slot[new]] = keys[new], number
+            entry[missing] = number[back]
+        return entry
+
+    def gather(self, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the given entries in order, and where each entry's ids start, with the end of the last."""
+        count = self.count[entry]
+        total = np.concatenate(([0], np.cumsum(count, dtype=np.int64)))
+        return self.ids[np.repeat(self.at[entry] - total[:-1], count) + np.arange(total[-1])], total

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeloom.llm.texts import LOWER, span_hashes, text_chunks
+from lakeloom.llm.texts import LOWER, SpanCache, span_hashes, text_chunks
 from lakeloom.session import fresh_location, read_table
 
 ROWS, LANES = 64, 16
@@ -111,21 +111,12 @@ class WordEncoder:
     and ignore the case of A-Z.
     """
 
-    SLOTS = 1 << 21
-    MOST_IDS = 1 << 23
-
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.keys = np.zeros(self.SLOTS, np.uint64)
-        self.at = np.zeros(self.SLOTS, np.int32)
-        self.count = np.zeros(self.SLOTS, np.int32)
-        self.ids = np.zeros(0, np.int32)
+        self.cache = SpanCache()
 
     def _encode_new(self, words: list[str]) -> list[list[int]]:
         plain = [w.isascii() and w.isalpha() for w in words]
@@ -150,24 +141,13 @@ class WordEncoder:
         starts, ends = edges[:-1], edges[1:]
         solid = kind[starts] != 0
         starts, ends = starts[solid], ends[solid]
-        keys = span_hashes(data, starts, ends) | np.uint64(1)
-        if len(self.ids) > self.MOST_IDS:
-            self._forget()
-        slot = (keys >> np.uint64(40)).astype(np.int64) % self.SLOTS
-        missing = np.flatnonzero(self.keys[slot] != keys)
-        at, count = self.at[slot], self.count[slot]
-        if len(missing):
-            _, first, back = np.unique(keys[missing], return_index=True, return_inverse=True)
-            new = missing[first]
+
+        def work_out(new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             found = self._encode_new([raw[a:b].decode(errors="replace") for a, b in zip(starts[new].tolist(), ends[new].tolist())])
-            size = np.array([len(x) for x in found], np.int32)
-            place = (len(self.ids) + np.cumsum(size) - size).astype(np.int32)
-            self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.int32)])
-            self.keys[slot[new]], self.at[slot[new]], self.count[slot[new]] = keys[new], place, size
-            at[missing], count[missing] = place[back], size[back]
-        total = np.concatenate(([0], np.cumsum(count, dtype=np.int64)))
-        ids = self.ids[np.repeat(at - total[:-1], count) + np.arange(total[-1])]
-        return ids, total[np.searchsorted(starts, offsets)]
+            return np.array([i for x in found for i in x], np.int32), np.array([len(x) for x in found]), np.zeros((len(new), 0))
+
+        ids, at = self.cache.gather(self.cache.find(span_hashes(data, starts, ends), work_out))
+        return ids, at[np.searchsorted(starts, offsets)]
 
 
 _encoders: dict[str, WordEncoder] = {}
