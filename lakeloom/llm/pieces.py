@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import count
 
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.texts import SpanCache, span_hashes, text_chunks
+from lakeloom.llm.texts import SpanCache, span_hasher, span_hashes, text_chunks
 from lakeloom.session import read_table
 
 ENCODED = "ids array<int>, score double, alternatives array<struct<score:double,edits:array<struct<at:int,count:int,ids:array<int>>>>>"
@@ -82,7 +82,7 @@ class PieceModel:
         self.cache = SpanCache(figures=2)
         self.alternatives = lru_cache(1 << 16)(self._alternatives)
 
-    def _best_paths(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _best_paths(self, hashed: Callable, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Best pieces of each unit, their number, and the unit's best score with the loss of its second-best path."""
         order = np.argsort(starts - ends, kind="stable")
         size = (ends - starts)[order]
@@ -97,11 +97,13 @@ class PieceModel:
             at = np.flatnonzero(place >= length)
             if not len(at):
                 break
-            h = span_hashes(data, source[at] - length, source[at])
+            h = hashed(source[at] - length, source[at])
             maybe = np.flatnonzero(self.screen[h & np.uint64((1 << 20) - 1)])
             found = np.minimum(np.searchsorted(self.hashes, h[maybe]), len(self.hashes) - 1)
             same = self.hashes[found] == h[maybe]
             piece[at[maybe[same]], column] = found[same]
+        used = (piece >= 0).any(axis=0)
+        piece, lengths = piece[:, used], self.lengths[used]
         score = np.where(piece >= 0, self.scores[piece], _NEVER)
         forward, backward = np.full(total, _NEVER), np.full(total, _NEVER)
         forward[begin] = backward[begin + size] = 0.0
@@ -109,24 +111,24 @@ class PieceModel:
         active = np.searchsorted(-size, -np.arange(int(size[0]) + 2), "right")
         for p in range(1, int(size[0]) + 1):
             node = begin[: active[p]] + p
-            paths = forward[np.maximum(node[:, None] - self.lengths, 0)] + score[node]
+            paths = forward[np.maximum(node[:, None] - lengths, 0)] + score[node]
             back[node] = paths.argmax(axis=1)
             forward[node] = paths[np.arange(len(node)), back[node]]
         chosen = np.zeros(total, bool)
         node = begin + size
         while len(node):
             chosen[node] = True
-            node = node - self.lengths[back[node]]
+            node = node - lengths[back[node]]
             node = node[place[node] > 0]
         for p in range(int(size[0])):
             # Units of at least p + 1 bytes have a place that far before their end.
             node = (begin + size)[: active[p + 1]] - p
             paths = backward[node][:, None] + score[node]
-            for column in range(len(self.lengths)):
+            for column in range(len(lengths)):
                 some = np.flatnonzero(piece[node, column] >= 0)
-                to = node[some] - self.lengths[column]
+                to = node[some] - lengths[column]
                 backward[to] = np.maximum(backward[to], paths[some, column])
-        through = forward[np.maximum(np.arange(total)[:, None] - self.lengths, 0)] + score + backward[:, None]
+        through = forward[np.maximum(np.arange(total)[:, None] - lengths, 0)] + score + backward[:, None]
         through[np.flatnonzero(chosen), back[chosen]] = _NEVER
         best = forward[begin + size]
         loss = best - np.maximum.reduceat(through.max(axis=1), begin)
@@ -181,7 +183,8 @@ class PieceModel:
         cut[offsets] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
-        entry = self.cache.find(span_hashes(data, starts, ends), lambda new: self._best_paths(data, starts[new], ends[new]))
+        hashed = span_hasher(data)
+        entry = self.cache.find(hashed(starts, ends), lambda new: self._best_paths(hashed, starts[new], ends[new]))
         ids, at = self.cache.gather(entry)
         figures = self.cache.figures[entry]
         units = np.searchsorted(starts, offsets)

@@ -93,12 +93,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans; equal spans have equal hashes wherever they stand."""
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from the starts and ends of spans of ``data`` to their 64-bit hashes."""
     size = max(CHUNK_BYTES, 1 << int(len(data)).bit_length()) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, size)[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
+    inverse = _powers(_INVERSE, size)
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte spans; equal spans have equal hashes wherever they stand."""
+    return span_hasher(data)(starts, ends)
 
 
 def hash_words(words: list[str]) -> np.ndarray:
