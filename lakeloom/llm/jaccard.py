@@ -28,7 +28,8 @@ from lakeloom.session import read_table
 # Shingle counts are kept in this many counters, whatever the number of documents.
 COUNTERS = 1 << 20
 PART = 1 << 10
-PARITY_WORDS = 4
+# Cells whose parities are compared: few for every member of a list, more for pairs of documents.
+COARSE_CELLS, FINE_CELLS = 256, 4096
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -41,6 +42,12 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
             yield first + i, shingles(words[at[i] : at[i + 1]], size)
 
 
+def _parity(elements: np.ndarray, cells: int) -> np.ndarray:
+    """For each cell, whether it has an odd number of the elements, as bits of 64-bit integers."""
+    odd = np.bincount((elements & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_levels(documents: DataFrame, size: int) -> np.ndarray:
     """How common each shingle is: the doubled binary logarithm of its counter over the mean counter, 0 at least.
 
@@ -82,8 +89,7 @@ def _signatures(documents: DataFrame, size: int, percent: int, levels: np.ndarra
                 ids.append(row)
                 sizes.append(len(own))
                 digests.append((int(np.bitwise_xor.reduce(own)) if len(own) else 0, int(own.sum(dtype=np.uint64))))
-                cells = np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1
-                parity.append(np.packbits(cells.astype(np.uint8)).view(np.int64))
+                parity.append(_parity(own, COARSE_CELLS))
                 keep = len(own) - -(-percent * len(own) // 100) + 2
                 order = (levels[own >> np.uint64(44)] << np.uint64(56)) | (own >> np.uint64(8))
                 rare.append(own[np.argsort(order, kind="stable")[:keep]].view(np.int64))
@@ -120,12 +126,24 @@ def _can_match(percent: int) -> Column:
     """Sizes and parities of ``x`` and ``y`` allow the similarity; never false for a pair that has it."""
     sizes = (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
     # Cells of different parity hold an element that only one set has.
-    apart = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    differ = F.zip_with("x.parity", "y.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differ, F.lit(0), lambda total, cells: total + cells)
     return sizes & (apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets have the wanted Jaccard similarity, by exact intersection."""
+def _links(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets have the wanted Jaccard similarity, by exact intersection.
+
+    Sets are made again from the texts of these documents only.
+    """
+    pairs = staged(pairs.distinct(), "candidate-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = documents.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(ids), "doc_id", "left_semi")
+    sets = staged(_elements(wanted, size), "shingle-sets")
+    # Finer parities leave few pairs, so that whole sets are sent only where they are needed.
+    left = sets.select(F.col("doc_id").alias("a"), F.struct("n", "parity").alias("x"))
+    right = sets.select(F.col("doc_id").alias("b"), F.struct("n", "parity").alias("y"))
+    pairs = staged(pairs.join(left, "a").join(right, "b").where(_can_match(percent)).select("a", "b"), "likely-pairs")
     left = sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -144,7 +162,9 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     found = staged(_signatures(documents, size, percent, shingle_levels(documents, size)), "shingle-signatures")
     same = ["n", "d1", "d2"]
     folded = found.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    single = found.join(folded, same).where("doc_id = first_id").dropDuplicates(["doc_id"])
+    folded = staged(folded, "equal-sets")
+    copies = found.select("doc_id", *same).join(folded, same).where("doc_id <> first_id").select("doc_id")
+    single = found.where("n > 0").join(broadcast_if_small(staged(copies, "copies")), "doc_id", "left_anti")
 
     # A list is scanned once per member; without counts of single elements, its length is taken as 2.
     keep = F.greatest(F.size("rare") - 1, F.lit(1))
@@ -158,35 +178,34 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     subsets = F.when(F.col("n") <= light, pairs).otherwise(none)
     elements = F.when(F.col("n") * 100 > light * percent, F.slice("rare", F.lit(1), keep)).otherwise(none)
     keys = single.select("doc_id", F.explode(F.concat(subsets, elements)).alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key")
-    lists = staged(keys.join(shared, "key"), "inverted-lists")
-    members = lists.select("doc_id").distinct()
-    about = broadcast_if_small(members)
-    lists = lists.join(single.select("doc_id", "n", "parity"), "doc_id")
-    wanted = documents.select(F.col("doc_id").cast("long"), "text").join(about, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = staged(_elements(wanted, size), "shingle-sets")
-
+    # Written apart, so that Spark can split the join where a list is long.
+    shared = staged(keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key"), "shared-keys")
     # One member of each list and range of sizes stands for the others.
-    band = F.floor(F.log(F.col("n")) / -math.log(percent / 100))
-    lists = lists.withColumn("band", band)
+    band = F.floor(F.log(F.col("n")) / -math.log(percent / 100)).alias("band")
+    lists = staged(keys.join(shared, "key").join(single.select("doc_id", "n", "parity", band), "doc_id"), "inverted-lists")
     centre = lists.groupBy("key", "band").agg(F.min(F.struct("doc_id", "n", "parity")).alias("y"))
     first = lists.select("key", "band", F.struct("doc_id", "n", "parity").alias("x")).join(centre, ["key", "band"])
     first = first.where((F.col("x.doc_id") > F.col("y.doc_id")) & _can_match(percent))
-    first = first.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    links = staged(_links(first, sets, percent), "links")
+    first = first.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    links = staged(_links(first, documents, size, percent), "links")
     groups = connected_components(links)
 
-    # In each list, members outside its largest group are compared with all that are in other groups.
-    grouped = lists.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    grouped = staged(grouped.select("key", F.struct("doc_id", "n", "parity", F.coalesce("component", "doc_id").alias("g")).alias("x")), "grouped-lists")
-    counts = grouped.groupBy("key", "x.g").agg(F.count(F.lit(1)).alias("members"))
-    main = counts.groupBy("key").agg(F.max(F.struct("members", "g"))["g"].alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    mixed = grouped.join(main, "key")
+    # In each list, members outside its largest group are compared with all that are in other groups. Two
+    # members of one band have been compared.
+    grouped = lists.join(broadcast_if_small(groups.withColumnRenamed("id", "doc_id")), "doc_id", "left")
+    grouped = grouped.select("key", "band", F.struct("doc_id", "n", "parity", F.coalesce("component", "doc_id").alias("g")).alias("x"))
+    counts = grouped.groupBy("key", "x.g").agg(F.count(F.lit(1)).alias("members"), F.min("band").alias("low"), F.max("band").alias("high"))
+    main = counts.groupBy("key").agg(
+        F.max(F.struct("members", "g"))["g"].alias("main"), F.count(F.lit(1)).alias("groups"),
+        F.sum("members").alias("all"), F.min("low").alias("low"), F.max("high").alias("high"),
+    )
+    main = staged(main.where("groups > 1 AND (all > 2 OR low < high)").select("key", "main"), "open-lists")
+    mixed = grouped.join(broadcast_if_small(main), "key")
     others = mixed.where(F.col("x.g") != F.col("main")).select("key", F.col("x").alias("y"))
     open_pair = (F.col("x.g") != F.col("y.g")) & ((F.col("x.g") == F.col("main")) | (F.col("x.doc_id") > F.col("y.doc_id")))
     second = mixed.join(others, "key").where(open_pair & _can_match(percent))
-    second = second.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    groups = connected_components(links.unionByName(_links(second, sets, percent)))
+    second = second.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    groups = connected_components(links.unionByName(_links(second, documents, size, percent)))
 
     placed = folded.join(groups.select(F.col("id").alias("first_id"), "component"), "first_id", "left")
     placed = placed.select(*same, F.coalesce("component", "first_id").alias("component"))
@@ -198,11 +217,15 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
 def _elements(documents: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(row, own.view(np.int64)) for row, own in _sets(batch, size)]
-            ids = batch.column("doc_id").take(pa.array([r for r, _ in rows], pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, pa.array([e for _, e in rows], pa.list_(pa.int64()))], ["doc_id", "elements"])
+            rows, sets = zip(*_sets(batch, size)) if batch.num_rows else ((), ())
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())),
+                "n": pa.array([len(own) for own in sets], pa.int32()),
+                "parity": pa.array([_parity(own, FINE_CELLS) for own in sets], pa.list_(pa.int64())),
+                "elements": pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64())),
+            })
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, elements array<long>")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n int, parity array<long>, elements array<long>")
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.texts import NOT_SPACE, span_hashes, text_chunks, word_spans
+from lakeloom.llm.texts import NOT_SPACE, span_hashes, staged, text_chunks, word_spans
 from lakeloom.session import read_table
 
 GEAR_BYTES = 16
@@ -88,7 +88,8 @@ def repeated_passages(documents: DataFrame, min_words: int = 20, mean_words: int
     """
     chunks = content_chunks(documents, mean_words)
     firsts = chunks.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    firsts = firsts.where("source_id < last_id").select("digest", "source_id")
+    # Written apart, so that Spark can split the join where a chunk is very common.
+    firsts = staged(firsts.where("source_id < last_id").select("digest", "source_id"), "repeated-chunks")
     repeats = chunks.join(firsts, "digest").where("doc_id > source_id")
     # A group is one document's chunks.
     grouped = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "words", "source_id"))).alias("chunks"))
