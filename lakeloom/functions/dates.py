@@ -95,19 +95,25 @@ def strict_utc_epoch_seconds(text: Column | str) -> Column:
     )
 
 
+# Epoch milliseconds of the first and the last instant that a timestamp can show.
+MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def truncate_to_minute(ts: Column | str) -> Column:
     """Start of the UTC minute holding an instant."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(60)) * F.lit(60))
 
 
 def millis_to_timestamp(millis: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp, keeping the fraction of a second."""
-    return F.timestamp_millis(_col(millis))
+    """Epoch milliseconds to a timestamp, keeping the fraction of a second; NULL outside the years 1 to 9999."""
+    m = _col(millis)
+    return F.when(m.between(*MILLIS_RANGE), F.timestamp_millis(m))
 
 
 def format_epoch_millis_utc(millis: Column | str) -> Column:
-    """Epoch milliseconds as UTC text MM-dd-yyyy HH:mm:ss, the fraction of a second dropped."""
-    m = _col(millis)
+    """Epoch milliseconds as UTC text MM-dd-yyyy HH:mm:ss, the fraction of a second dropped; NULL outside the
+    years 1 to 9999."""
+    m = F.when(_col(millis).between(*MILLIS_RANGE), _col(millis))
     secs = F.when(m >= 0, F.floor(m / F.lit(1000))).otherwise(F.ceil(m / F.lit(1000)))
     day = F.floor(secs / F.lit(SECONDS_PER_DAY))
     sod = secs - day * F.lit(SECONDS_PER_DAY)

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeloom.functions.dates import utc_date
 from lakeloom.operators.joins import broadcast_if_small
@@ -22,13 +23,27 @@ from lakeloom.operators.windows import null_safe_join
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Write ``df`` with one directory per value of ``partition_by``, replacing ``path``."""
-    df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
+    """Write ``df`` with one directory per value of ``partition_by``, replacing ``path``.
 
+    Rows of one value meet in few tasks first, as many as their size needs, so that few files are written.
+    """
+    df.hint("rebalance", *partition_by).write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
+
+
+def read_dataset(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    fmt: str = "parquet",
+    schema: T.StructType | str | None = None,
+) -> DataFrame:
+    """Read a (partitioned) dataset; ``columns`` restores the original column order.
 
-def read_dataset(spark: SparkSession, path: str, columns: Sequence[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read a (partitioned) dataset; ``columns`` restores the original column order."""
-    df = spark.read.format(fmt).load(path)
+    Without ``schema``, Spark guesses the types of partition columns from their directories' names, and
+    reads text like ``'007'`` as a number.
+    """
+    reader = spark.read.format(fmt)
+    df = (reader.schema(schema) if schema else reader).load(path)
     return df.select(*[F.col(f"`{c}`") for c in columns]) if columns else df
 
 
@@ -42,10 +57,14 @@ def register_external_table(
 ) -> DataFrame:
     """Point catalog entry ``name`` at the files in ``path`` and make its partitions visible.
 
-    An earlier entry of that name is dropped first; dropping an external table never touches
-    its files. Returns the table.
+    An earlier external table or view of that name is dropped first, which touches no files. A managed
+    table owns its files, so it is never replaced: that raises ``ValueError``. Returns the table.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table; dropping it would delete its files")
+        spark.sql(f"DROP {'VIEW' if kind in ('VIEW', 'TEMPORARY') else 'TABLE'} {name}")
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING {fmt}{parts} LOCATION '{path}'")
     if partition_by:
@@ -73,6 +92,7 @@ def compact_dataset(
     partition_by: Sequence[str],
     rows_per_file: int,
     fmt: str = "parquet",
+    schema: T.StructType | str | None = None,
 ) -> DataFrame:
     """Rewrite ``source`` into ``target`` with the fewest files of at most ``rows_per_file`` rows.
 
@@ -81,7 +101,7 @@ def compact_dataset(
     to the writers. A value holding most of the rows is thus written by many tasks in
     parallel, each file full, instead of by one task.
     """
-    src = spark.read.format(fmt).load(source)
+    src = read_dataset(spark, source, fmt=fmt, schema=schema)
     columns = src.columns
     keys = list(partition_by)
     tagged = (
@@ -103,7 +123,7 @@ def compact_dataset(
         .partitionBy(*keys)
         .save(target)
     )
-    return read_dataset(spark, target, columns, fmt)
+    return read_dataset(spark, target, columns, fmt, src.schema)
 
 
 def cluster_dataset(
@@ -114,6 +134,7 @@ def cluster_dataset(
     key: str,
     rows_per_file: int,
     fmt: str = "parquet",
+    schema: T.StructType | str | None = None,
 ) -> DataFrame:
     """Rewrite ``source`` into ``target`` so each file holds a narrow range of ``key``.
 
@@ -121,7 +142,7 @@ def cluster_dataset(
     task, so files cover mostly disjoint ``key`` ranges and their min/max statistics let
     point lookups skip them. The row hash splits a very frequent key over several files.
     """
-    src = spark.read.format(fmt).load(source)
+    src = read_dataset(spark, source, fmt=fmt, schema=schema)
     columns = src.columns
     n = max(1, math.ceil(src.count() / rows_per_file))
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in columns])
@@ -134,7 +155,7 @@ def cluster_dataset(
         .partitionBy(*partition_by)
         .save(target)
     )
-    return read_dataset(spark, target, columns, fmt)
+    return read_dataset(spark, target, columns, fmt, src.schema)
 
 
 def file_profile(df: DataFrame, by: Sequence[str]) -> DataFrame:

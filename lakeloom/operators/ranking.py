@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.operators.windows import null_safe_join
-
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their position 1..k.
@@ -30,17 +28,8 @@ def dense_rank_top_per_group(
 ) -> DataFrame:
     """Rows whose ``score`` is among the ``k`` best distinct scores of their ``group``.
 
-    Dense rank (equal scores share a rank, no gaps) is the position of the score among the
-    group's distinct (group, score) pairs -- pre-aggregated map-side -- and is joined back,
-    so a large group is never ranked row by row in one task; a group with very many
-    distinct scores is itself split (see :func:`positional_neighbours`). NULL scores rank
-    last.
+    Equal scores share a rank, without gaps. Spark drops rows beyond rank ``k`` in every task before it
+    shuffles, so a large group arrives already cut. NULL scores rank last.
     """
-    from lakeloom.operators.windows import positional_neighbours
-
-    s = F.col(score)
-    sort_key = F.when(s.isNotNull(), -s if descending else s)
-    pairs = df.select(group, score).distinct().withColumn("_sort", sort_key).withColumn("_nulls", s.isNull())
-    ranked = positional_neighbours(pairs, group, ["_nulls", "_sort"], score)
-    top = ranked.where(F.col("_pos") <= k).select(group, score, F.col("_pos").cast("int").alias(rank_name))
-    return null_safe_join(df, top, [group, score])
+    order = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_last()
+    return df.withColumn(rank_name, F.dense_rank().over(Window.partitionBy(group).orderBy(order))).where(F.col(rank_name) <= k)

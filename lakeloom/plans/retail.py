@@ -29,7 +29,7 @@ RETAIL_DDL = (
     "UnitPrice DOUBLE, CustomerID BIGINT, ingested_at TIMESTAMP, Country STRING"
 )
 # Default number of rows per file when compacting or clustering.
-ROWS_PER_FILE = 5_000
+ROWS_PER_FILE = 5_000_000
 # Stock code fetched by the lookup job when none is given.
 DEFAULT_STOCK_CODE = "83414B"
 
@@ -62,7 +62,7 @@ def retail_stockcode_lookup(
     spark: SparkSession, data_dir: str, code: str = DEFAULT_STOCK_CODE, location: str | None = None
 ) -> DataFrame:
     """All lines of one stock code, from the table or from a stored dataset at ``location``."""
-    lines = read_dataset(spark, location, RETAIL_COLUMNS) if location else _lines(spark, data_dir)
+    lines = read_dataset(spark, location, RETAIL_COLUMNS, schema=RETAIL_DDL) if location else _lines(spark, data_dir)
     return lookup_rows(lines, "StockCode", code)
 
 
@@ -80,7 +80,7 @@ def retail_compact(
     ``rows_per_file`` rows per country."""
     src = source or store_partitioned(spark, data_dir)
     dst = target or fresh_location(spark, "retail_compacted")
-    return compact_dataset(spark, src, dst, ["Country"], rows_per_file).select(*RETAIL_COLUMNS)
+    return compact_dataset(spark, src, dst, ["Country"], rows_per_file, schema=RETAIL_DDL).select(*RETAIL_COLUMNS)
 
 
 def retail_cluster_stockcode(
@@ -94,14 +94,14 @@ def retail_cluster_stockcode(
     each country, so files cover narrow stock-code ranges."""
     src = source or store_partitioned(spark, data_dir)
     dst = target or fresh_location(spark, "retail_clustered")
-    return cluster_dataset(spark, src, dst, ["Country"], "StockCode", rows_per_file).select(*RETAIL_COLUMNS)
+    return cluster_dataset(spark, src, dst, ["Country"], "StockCode", rows_per_file, schema=RETAIL_DDL).select(*RETAIL_COLUMNS)
 
 
 def retail_file_profile(
     spark: SparkSession, data_dir: str, location: str | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
     """Per country of a compacted dataset: its non-empty data files and rows."""
-    stored = read_dataset(spark, location) if location else retail_compact(spark, data_dir, rows_per_file=rows_per_file)
+    stored = read_dataset(spark, location, schema=RETAIL_DDL) if location else retail_compact(spark, data_dir, rows_per_file=rows_per_file)
     return file_profile(stored, ["Country"])
 
 
@@ -215,8 +215,8 @@ def retail_lookup_files_scanned(
     stored = store_partitioned(spark, data_dir)
     compacted = fresh_location(spark, "retail_compacted")
     clustered = fresh_location(spark, "retail_clustered")
-    compact_dataset(spark, stored, compacted, ["Country"], rows_per_file)
-    cluster_dataset(spark, stored, clustered, ["Country"], "StockCode", rows_per_file)
+    compact_dataset(spark, stored, compacted, ["Country"], rows_per_file, schema=RETAIL_DDL)
+    cluster_dataset(spark, stored, clustered, ["Country"], "StockCode", rows_per_file, schema=RETAIL_DDL)
     layouts = [("stored", stored), ("compacted", compacted), ("clustered", clustered)]
     parts = [files_admitting(spark.read.parquet(path), "StockCode", code, name) for name, path in layouts]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -2,8 +2,8 @@
 JSON, plain text and Parquet.
 
 CSV is read and written with RFC 4180 quoting (a quote inside a value is doubled), so text
-holding commas and quotes survives a round trip. CSV has no way to tell empty text from a
-missing value: both are read back as NULL.
+holding commas and quotes survives a round trip. Missing values are written as ``\\N``, so that empty
+text stays empty text.
 """
 
 from __future__ import annotations
@@ -16,11 +16,15 @@ from pyspark.sql import types as T
 
 from lakeloom.sources.messages import CORRUPT, JSON_OPTIONS, with_corrupt_column
 
+# Stands for a missing value, as in the text format of several databases.
+NULL_MARK = "\\N"
+
 # Header row, RFC 4180 quoting, and text kept exactly (Spark's writer trims spaces by default).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "nullValue": NULL_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -57,6 +57,12 @@ def is_empty(value: Column) -> Column:
     return F.trim(value) == F.lit("")
 
 
+def is_one_object(value: Column) -> Column:
+    """True for text that holds one JSON object and nothing after it, which Spark's parser would ignore."""
+    items = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<struct<id:string>>", JSON_OPTIONS)
+    return F.coalesce(F.size(items) == 1, F.lit(False))
+
+
 def parse_json_column(value: Column, schema: T.StructType = MESSAGE_SCHEMA) -> Column:
     """JSON text -> struct of ``schema`` plus ``_corrupt_record``.
 
@@ -68,7 +74,7 @@ def parse_json_column(value: Column, schema: T.StructType = MESSAGE_SCHEMA) -> C
         with_corrupt_column(schema),
         {**JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
     )
-    bad = parsed.isNull() | parsed.getField(CORRUPT).isNotNull()
+    bad = parsed.isNull() | parsed.getField(CORRUPT).isNotNull() | ~is_one_object(value)
     fields = [F.when(~bad, parsed.getField(f.name)).alias(f.name) for f in schema.fields]
     return F.struct(*fields, F.when(bad, value).alias(CORRUPT))
 
@@ -92,7 +98,7 @@ def parse_messages(
     records = df.where(value.isNotNull() & ~is_empty(value))
     if policy == "fail":
         strict = F.from_json(value, schema, {**JSON_OPTIONS, "mode": "FAILFAST"})
-        return _fail_fast(records.select(*carry, strict.alias("_m")), carry, schema)
+        return _fail_fast(records.select(*carry, F.when(is_one_object(value), strict).alias("_m")), carry, schema)
     parsed = records.select(*carry, parse_json_column(value, schema).alias("_m"))
     out = parsed.select(
         *carry,

@@ -8,14 +8,22 @@ written exactly once to a Parquet folder, and running counts keep their state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.functions.dates import millis_to_timestamp
-from lakeloom.session import ensure_database
+from lakeloom.session import ensure_database, fresh_location
 from lakeloom.sources.messages import PLACE_TYPE, parse_feed_lenient
 
+# Results of a published table that stay on disk for readers that have begun.
+KEPT_RESULTS = 5
+
+# Bytes of feed files that a batch takes unless told otherwise.
+BYTES_PER_TRIGGER = 10 << 30
+
 FEED_SCHEMA = "partition int, offset bigint, timestamp timestamp, key string, value string"
 
 PARSED_COLUMNS = [
@@ -24,18 +32,13 @@ PARSED_COLUMNS = [
 ]
 
 
-def read_feed_files(spark: SparkSession, folder: str, files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
-    """Stream the feed files landing in ``folder``, at most ``files_per_trigger`` per batch."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .format(fmt)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .load(folder)
-    )
+def read_feed_files(spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER, fmt: str = "parquet") -> DataFrame:
+    """Stream the feed files landing in ``folder``, about ``bytes_per_trigger`` per batch; a larger file is a batch."""
+    return spark.readStream.schema(FEED_SCHEMA).format(fmt).option("maxBytesPerTrigger", bytes_per_trigger).load(folder)
 
 
 def read_feed_kafka(
-    spark: SparkSession, servers: str, topic: str, offsets_per_trigger: int = 200, starting: str = "earliest"
+    spark: SparkSession, servers: str, topic: str, offsets_per_trigger: int = 10_000_000, starting: str = "earliest"
 ) -> DataFrame:
     """Stream the feed from a Kafka topic, at most ``offsets_per_trigger`` records per batch.
 
@@ -49,6 +52,11 @@ def read_feed_kafka(
         .option("maxOffsetsPerTrigger", offsets_per_trigger)
         .load()
     )
+    return kafka_records(raw)
+
+
+def kafka_records(raw: DataFrame) -> DataFrame:
+    """Records of a Kafka source with their binary keys and values as text."""
     return raw.select(
         "partition", "offset", "timestamp", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )
@@ -79,12 +87,9 @@ def lang_counts(feed: DataFrame) -> DataFrame:
     return parse_feed_lenient(feed).groupBy("lang").agg(F.count(F.lit(1)).alias("posts"))
 
 
-def _finish(query: StreamingQuery, timeout_seconds: float) -> None:
-    if not query.awaitTermination(timeout_seconds):
-        query.stop()
-        raise TimeoutError(f"stream {query.name} did not finish within {timeout_seconds} s")
-    if query.exception() is not None:
-        raise query.exception()
+def _finish(query: StreamingQuery) -> None:
+    """Wait for as long as the data needs; a failed query raises its error."""
+    query.awaitTermination()
 
 
 def append_to_parquet(
@@ -93,7 +98,6 @@ def append_to_parquet(
     checkpoint: str,
     name: str,
     available_now: bool = True,
-    timeout_seconds: float = 600,
 ) -> StreamingQuery:
     """Append ``stream`` to a Parquet folder with exactly-once file commits.
 
@@ -108,10 +112,34 @@ def append_to_parquet(
     )
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
-        _finish(query, timeout_seconds)
+        _finish(query)
     return query
 
 
+def _table_replacer(target: str) -> Callable[[DataFrame, int], None]:
+    """Writes each result to its own folder, then points table ``target`` there.
+
+    A read that has begun keeps its files: of the folders made by this query, the last few stay.
+    """
+    written: list[str] = []
+
+    def replace(batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        folder = fresh_location(spark, target)
+        batch.write.parquet(folder)
+        if spark.catalog.tableExists(target):
+            spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
+        else:
+            spark.catalog.createTable(target, path=folder, source="parquet", schema=batch.schema)
+        spark.catalog.refreshTable(target)
+        written.append(folder)
+        if len(written) > KEPT_RESULTS:
+            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+
+    return replace
+
+
 def publish(
     result: DataFrame,
     name: str,
@@ -120,13 +148,12 @@ def publish(
     database: str | None = None,
     available_now: bool = True,
     trigger_seconds: int = 10,
-    timeout_seconds: float = 600,
 ) -> StreamingQuery:
     """Publish an aggregate stream as a named result replaced on every trigger.
 
     ``sink='memory'`` keeps the result in the driver, for small results looked at
-    interactively; ``sink='table'`` overwrites a managed table ``database.name`` at every
-    trigger, which outlives the query and the driver. Only this query is stopped.
+    interactively; ``sink='table'`` points the table ``database.name`` at a new folder at
+    every trigger, so that readers always find a whole result, which outlives the query and the driver. Only this query is stopped.
     """
     writer = result.writeStream.outputMode("complete").queryName(name).option("checkpointLocation", checkpoint)
     if sink == "memory":
@@ -135,17 +162,13 @@ def publish(
         if not database:
             raise ValueError("a table sink needs a database")
         ensure_database(result.sparkSession, database)
-        target = f"{database}.{name}"
-
-        def replace(batch: DataFrame, _batch_id: int) -> None:
-            batch.write.mode("overwrite").saveAsTable(target)
-
+        replace = _table_replacer(f"{database}.{name}")
         writer = writer.foreachBatch(replace)
     else:
         raise ValueError(f"unknown sink {sink!r}")
     if available_now:
         query = writer.trigger(availableNow=True).start()
-        _finish(query, timeout_seconds)
+        _finish(query)
     else:
         query = writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
     return query
@@ -166,14 +189,13 @@ def parse_feed_to_parquet(
     sink: str,
     checkpoint: str,
     name: str,
-    files_per_trigger: int = 1,
-    timeout_seconds: float = 600,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Parse the landed feed files in ``source`` as a stream into the Parquet folder
     ``sink``; a rerun with the same checkpoint continues without loss or duplicates.
     Returns the folder's committed rows."""
-    stream = parse_and_flatten(read_feed_files(spark, source, files_per_trigger))
-    append_to_parquet(stream, sink, checkpoint, name, timeout_seconds=timeout_seconds)
+    stream = parse_and_flatten(read_feed_files(spark, source, bytes_per_trigger))
+    append_to_parquet(stream, sink, checkpoint, name)
     return spark.read.parquet(sink).select(*PARSED_COLUMNS)
 
 
@@ -184,13 +206,12 @@ def top_tags_table(
     name: str,
     checkpoint: str,
     k: int = 30,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
     sink: str = "table",
-    timeout_seconds: float = 600,
 ) -> DataFrame:
     """Live top-``k`` hashtag leaderboard over the landed feed, published as ``name``."""
-    stream = tag_counts(read_feed_files(spark, source, files_per_trigger), k)
-    publish(stream, name, checkpoint, sink=sink, database=database, timeout_seconds=timeout_seconds)
+    stream = tag_counts(read_feed_files(spark, source, bytes_per_trigger), k)
+    publish(stream, name, checkpoint, sink=sink, database=database)
     return published_table(spark, name, sink, database)
 
 
@@ -200,11 +221,10 @@ def lang_counts_table(
     database: str,
     name: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
     sink: str = "table",
-    timeout_seconds: float = 600,
 ) -> DataFrame:
     """Live count of records per language over the landed feed, published as ``name``."""
-    stream = lang_counts(read_feed_files(spark, source, files_per_trigger))
-    publish(stream, name, checkpoint, sink=sink, database=database, timeout_seconds=timeout_seconds)
+    stream = lang_counts(read_feed_files(spark, source, bytes_per_trigger))
+    publish(stream, name, checkpoint, sink=sink, database=database)
     return published_table(spark, name, sink, database)

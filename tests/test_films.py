@@ -179,15 +179,14 @@ def test_titles_summary_stats(spark, folder):
             assert gap <= 0.01 * n + 1
 
 
-def test_dense_rank_top_split_group(spark):
+def test_dense_rank_top_per_group(spark):
     from lakeloom.operators.ranking import dense_rank_top_per_group
-    from lakeloom.operators import windows
 
     # Made-up scores: one large group with ties and a NULL, one small group.
     rows = [("big", i, float(i % 37)) for i in range(600)] + [("big", 999, None), ("small", 1, 2.0), ("small", 2, 2.0), ("small", 3, 1.0)]
     df = spark.createDataFrame(rows, "g string, id int, s double")
-    saved = windows.HOT_KEY_ROWS
-    got = dense_rank_top_per_group(df, "g", "s", 3).select("g", "id", "rank").collect()
+    ranked = dense_rank_top_per_group(df, "g", "s", 3)
+    assert "WindowGroupLimit" in ranked._jdf.queryExecution().toString()
+    got = ranked.select("g", "id", "rank").collect()
     want = {("big", i, 1 + (36 - i % 37)) for i in range(600) if i % 37 >= 34} | {("small", 1, 1), ("small", 2, 1), ("small", 3, 2)}
     assert {tuple(r) for r in got} == want
-    assert saved == windows.HOT_KEY_ROWS

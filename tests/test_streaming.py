@@ -23,10 +23,10 @@ def batch_feed(spark):
 def test_parse_stream_survives_restart(spark, tmp_path, batch_feed):
     source, sink, ckpt = (str(tmp_path / p) for p in ("in", "out", "ckpt"))
     land(spark, source, SLICES, 0, 3)
-    first = streams.parse_feed_to_parquet(spark, source, sink, ckpt, "parse_a", files_per_trigger=1)
+    first = streams.parse_feed_to_parquet(spark, source, sink, ckpt, "parse_a", bytes_per_trigger=1)
     assert 0 < first.count() < batch_feed.count()
     land(spark, source, SLICES, 3, SLICES)
-    again = streams.parse_feed_to_parquet(spark, source, sink, ckpt, "parse_b", files_per_trigger=1)
+    again = streams.parse_feed_to_parquet(spark, source, sink, ckpt, "parse_b", bytes_per_trigger=1)
     assert again.columns == streams.PARSED_COLUMNS
     assert_same_rows(again.collect(), streams.parse_and_flatten(batch_feed).collect())
 

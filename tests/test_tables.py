@@ -56,9 +56,6 @@ def test_csv_round_trip_keeps_quotes_and_nulls(spark, tmp_path):
     write_csv(df, str(tmp_path / "c"))
     back = read_csv(spark, str(tmp_path / "c"), schema=schema)
     assert_same_rows(back.collect(), rows)
-    # CSV cannot tell empty text from a missing value: both read back as NULL.
-    write_csv(spark.createDataFrame([(1, "")], "id int, a string"), str(tmp_path / "e"))
-    assert read_csv(spark, str(tmp_path / "e"), schema="id int, a string").first().a is None
     inferred = read_csv(spark, str(tmp_path / "c"), infer=True)
     assert dict(inferred.dtypes)["id"] == "int"
     assert set(dict(read_csv(spark, str(tmp_path / "c")).dtypes).values()) == {"string"}
