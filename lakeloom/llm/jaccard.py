@@ -183,10 +183,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     # One member of each list and range of sizes stands for the others.
     band = F.floor(F.log(F.col("n")) / -math.log(percent / 100)).alias("band")
     lists = staged(keys.join(shared, "key").join(single.select("doc_id", "n", "parity", band), "doc_id"), "inverted-lists")
-    centre = lists.groupBy("key", "band").agg(F.min(F.struct("doc_id", "n", "parity")).alias("y"))
-    first = lists.select("key", "band", F.struct("doc_id", "n", "parity").alias("x")).join(centre, ["key", "band"])
-    first = first.where((F.col("x.doc_id") > F.col("y.doc_id")) & _can_match(percent))
-    first = first.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    centre = lists.groupBy("key", "band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
+    first = lists.select("key", "band", F.col("doc_id").alias("a")).join(centre, ["key", "band"]).where("a > b").select("a", "b")
     links = staged(_links(first, documents, size, percent), "links")
     groups = connected_components(links)
 

@@ -80,7 +80,7 @@ class PieceModel:
         self.sizes = np.array([len(t) for t in self.text])
         self.flat = np.frombuffer(b"".join(self.text), np.uint8)
         self.cache = SpanCache(figures=2)
-        self.alternatives = lru_cache(1 << 16)(self._alternatives)
+        self.alternatives = lru_cache(1 << 12)(self._alternatives)
 
     def _best_paths(self, hashed: Callable, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Best pieces of each unit, their number, and the unit's best score with the loss of its second-best path."""
@@ -154,11 +154,13 @@ class PieceModel:
         for edges in arriving[1:]:
             ahead.append(max((ahead[start] + score for start, _, score in edges), default=_NEVER))
         limits = np.cumsum([0, *map(len, units)])
+        # Of equally good partial paths, the one nearest to the start goes first, or long repeats would
+        # open all of them. Rounding makes sums equal that differ only in their order.
         turn = count()
-        heap = [(-ahead[-1], next(turn), len(ahead) - 1, 0.0, None)]
+        heap = [(0.0, len(ahead) - 1, next(turn), 0.0, None)]
         found = []
         while heap and len(found) < most:
-            _, _, place, behind, path = heapq.heappop(heap)
+            _, place, _, behind, path = heapq.heappop(heap)
             if not place:
                 ids: list[list[int]] = [[] for _ in units]
                 while path:
@@ -166,7 +168,7 @@ class PieceModel:
                     ids[int(np.searchsorted(limits, start, "right")) - 1].append(piece)
                 found.append((behind, ids))
             for start, piece, score in arriving[place]:
-                heapq.heappush(heap, (-(ahead[start] + behind + score), next(turn), start, behind + score, (start, piece, path)))
+                heapq.heappush(heap, (round(ahead[-1] - ahead[start] - behind - score, 6), start, next(turn), behind + score, (start, piece, path)))
         return found
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, best: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[dict]]]:

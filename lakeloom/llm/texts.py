@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from lakeloom.session import fresh_location
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 # Bytes that are not white space: [^\x20\x09-\x0D].
 NOT_SPACE = np.ones(256, bool)
@@ -135,8 +135,8 @@ class SpanCache:
     older one; when the ids reach ``MOST_IDS``, all entries are forgotten.
     """
 
-    SLOTS = 1 << 21
-    MOST_IDS = 1 << 23
+    SLOTS = 1 << 20
+    MOST_IDS = 1 << 22
 
     def __init__(self, figures: int = 0):
         self.width = figures
@@ -167,7 +167,7 @@ class SpanCache:
             self.at = np.concatenate([self.at, (len(self.ids) + np.cumsum(count) - count).astype(np.int32)])
             self.count = np.concatenate([self.count, count.astype(np.int32)])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-            self.figures = np.concatenate([self.figures, figures.reshape(-1, self.width)])
+            self.figures = np.concatenate([self.figures, figures.reshape(len(new), self.width)])
             self.keys[slot[new]], self.entry[slot[new]] = keys[new], number
             entry[missing] = number[back]
         return entry
