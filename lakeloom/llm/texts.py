@@ -1,7 +1,7 @@
 """Words, hashes and shingles of many texts at once, as numpy arrays over Arrow buffers.
 
 Texts are handled as UTF-8 bytes: every character that separates words here is a single byte, and
-those bytes never occur inside a longer character. A batch is cut into chunks of a few megabytes,
+those bytes never occur inside a longer character. A batch is cut into chunks of a quarter megabyte,
 so that memory follows the longest text and not the batch.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from lakeloom.session import fresh_location
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 # Bytes that are not white space: [^\x20\x09-\x0D].
 NOT_SPACE = np.ones(256, bool)
