@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from lakeloom.operators.catalog import list_tables, save_managed_table, truncate_tables
 from lakeloom.plans import credits, films
@@ -25,6 +26,13 @@ def test_partitioned_table_reads_one_partition(spark):
     assert "PartitionFilters: [isnotnull(language" in plan and "(language" in plan
 
 
+def test_bucketed_write_makes_few_files(spark):
+    rows = spark.range(0, 4000, 1, 20).withColumn("part", F.col("id") % 7)
+    stored = save_managed_table(rows, "few_bucket_files", "numbers", buckets=(10, "id"))
+    assert stored.count() == 4000 and stored.columns == ["id", "part"]
+    assert len(stored.inputFiles()) == 10
+
+
 def test_bucketed_table_groups_without_exchange(spark):
     d = data_dir()
     stored = credits.credits_bucketed(spark, d, database="credit_buckets")
