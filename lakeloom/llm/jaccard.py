@@ -134,16 +134,14 @@ def _can_match(percent: int) -> Column:
 def _links(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets have the wanted Jaccard similarity, by exact intersection.
 
-    Sets are made again from the texts of these documents only.
+    Finer parities leave few pairs. Whole sets are made again from the texts of these documents only.
     """
     pairs = staged(pairs.distinct(), "candidate-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = documents.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(ids), "doc_id", "left_semi")
-    sets = staged(_elements(wanted, size), "shingle-sets")
-    # Finer parities leave few pairs, so that whole sets are sent only where they are needed.
-    left = sets.select(F.col("doc_id").alias("a"), F.struct("n", "parity").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.struct("n", "parity").alias("y"))
+    sketches = staged(_parities(_members(pairs, documents), size), "set-parities")
+    left = sketches.select(F.col("doc_id").alias("a"), F.struct("n", "parity").alias("x"))
+    right = sketches.select(F.col("doc_id").alias("b"), F.struct("n", "parity").alias("y"))
     pairs = staged(pairs.join(left, "a").join(right, "b").where(_can_match(percent)).select("a", "b"), "likely-pairs")
+    sets = staged(_elements(_members(pairs, documents), size), "shingle-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -151,6 +149,12 @@ def _links(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> D
     return pairs.join(left, "a").join(right, "b").where(both * 100 >= union * percent).select("a", "b")
 
 
+def _members(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in ``pairs``."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return documents.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(ids), "doc_id", "left_semi")
+
+
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id`` for every document.
 
@@ -212,18 +216,35 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     )
 
 
+def _parities(documents: DataFrame, size: int) -> DataFrame:
+    """The size of each document's set and the parity of its elements in 4096 cells."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, sizes, parity = [], [], []
+            for row, own in _sets(batch, size):
+                rows.append(row)
+                sizes.append(len(own))
+                parity.append(_parity(own, FINE_CELLS))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())),
+                "n": pa.array(sizes, pa.int32()),
+                "parity": pa.array(parity, pa.list_(pa.int64())),
+            })
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n int, parity array<long>")
+
+
 def _elements(documents: DataFrame, size: int) -> DataFrame:
+    """The whole set of each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, sets = zip(*_sets(batch, size)) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())),
-                "n": pa.array([len(own) for own in sets], pa.int32()),
-                "parity": pa.array([_parity(own, FINE_CELLS) for own in sets], pa.list_(pa.int64())),
                 "elements": pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64())),
             })
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n int, parity array<long>, elements array<long>")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, elements array<long>")
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
