@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.functions.text import pascal_case, strip_characters
+from lakeloom.operators.catalog import save_managed_table
+from lakeloom.operators.profiling import row_null_count
 
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
@@ -97,6 +100,26 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None, nan_is_
     return df.where(cond)
 
 
-def drop_incomplete_each(tables: Mapping[str, DataFrame], nan_is_missing: bool = True) -> dict[str, DataFrame]:
-    """:func:`drop_incomplete` applied table by table."""
-    return {name: drop_incomplete(df, nan_is_missing=nan_is_missing) for name, df in tables.items()}
+def store_null_treatments(tables: Mapping[str, DataFrame], database: str, value: str = "0") -> DataFrame:
+    """Save two copies of each table in ``database`` and report what changed; the tables stay as they are.
+
+    ``<name>_filled`` has ``value`` for NULL in string columns. ``<name>_complete`` has only the rows without
+    NULL and NaN. Earlier copies are replaced. Returns one row per table: its rows, the NULLs filled, those
+    that remain in other columns, and the complete rows.
+    """
+    counts = []
+    for name, df in tables.items():
+        filled = save_managed_table(fill_string_nulls(df, value), database, f"{name}_filled")
+        complete = save_managed_table(drop_incomplete(df), database, f"{name}_complete")
+        texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        counts += [
+            part.withColumn("table_name", F.lit(name))
+            for part in (
+                df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_null_count(texts)).alias("filled_values")),
+                filled.agg(F.sum(row_null_count(df.columns)).alias("remaining_nulls")),
+                complete.agg(F.count(F.lit(1)).alias("complete_rows")),
+            )
+        ]
+    report = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    columns = ["rows", "filled_values", "remaining_nulls", "complete_rows"]
+    return report.groupBy("table_name").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in columns])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import utc_date
@@ -196,3 +196,53 @@ SELECT RowID, CAST(TIMESTAMP '{as_of}' AS DATE) AS run_date, TIMESTAMP '{as_of}'
        CAST(floor(epoch(TIMESTAMP '{as_of}')) AS BIGINT) AS run_epoch
 FROM staff_salaries
 """
+
+
+def account_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening balance, credits, debits and closing balance per account and month, quiet months included.
+
+    Transactions are summed per month first, so a window holds an account's months and never its transactions.
+    """
+    def total(column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(28,2)")
+
+    amount = F.col("TranAmt")
+    months = _txns(spark, data_dir).groupBy("AccountId", F.trunc("TranDate", "month").alias("first")).agg(
+        total(F.when(amount > 0, amount)).alias("credits"),
+        total(F.when(amount < 0, amount)).alias("debits"),
+        F.count(F.lit(1)).alias("transactions"),
+    )
+    account = Window.partitionBy("AccountId").orderBy("first")
+    balance = F.sum(F.col("credits") + F.col("debits")).over(account.rowsBetween(Window.unboundedPreceding, 0))
+    last = F.coalesce(F.add_months(F.lead("first").over(account), -1), "first")
+    # Each month stands for itself and for the quiet months up to the next one.
+    months = months.select("*", balance.cast("decimal(28,2)").alias("closing"), last.alias("last"))
+    months = months.withColumn("month", F.explode(F.expr("sequence(first, last, interval 1 month)")))
+    active = F.col("month") == F.col("first")
+    none = F.lit(0).cast("decimal(28,2)")
+    moved = F.when(active, F.col("credits") + F.col("debits")).otherwise(none)
+    return months.select(
+        "AccountId", "month", (F.col("closing") - moved).cast("decimal(28,2)").alias("opening"),
+        F.when(active, F.col("credits")).otherwise(none).alias("credits"),
+        F.when(active, F.col("debits")).otherwise(none).alias("debits"),
+        "closing", F.when(active, F.col("transactions")).otherwise(F.lit(0).cast("long")).alias("transactions"),
+    )
+
+
+ACCOUNT_MONTHLY_STATEMENTS_SQL = """
+WITH active AS (
+  SELECT AccountId, CAST(date_trunc('month', TranDate) AS DATE) AS month, sum(greatest(TranAmt, 0)) AS credits,
+         sum(least(TranAmt, 0)) AS debits, count(*) AS transactions
+  FROM (SELECT AccountId, TranDate, coalesce(TranAmt, 0) AS TranAmt FROM account_txns) GROUP BY 1, 2
+), spans AS (
+  SELECT AccountId, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM active GROUP BY AccountId
+), filled AS (
+  SELECT AccountId, month, coalesce(credits, 0) AS credits, coalesce(debits, 0) AS debits, coalesce(transactions, 0) AS transactions
+  FROM spans LEFT JOIN active USING (AccountId, month)
+), balances AS (
+  SELECT *, sum(credits + debits) OVER (PARTITION BY AccountId ORDER BY month) AS closing FROM filled
+)
+SELECT AccountId, month, CAST(closing - credits - debits AS DECIMAL(28,2)) AS opening, CAST(credits AS DECIMAL(28,2)) AS credits,
+       CAST(debits AS DECIMAL(28,2)) AS debits, CAST(closing AS DECIMAL(28,2)) AS closing, transactions
+FROM balances
+"""

@@ -341,3 +341,40 @@ def titles_partitioned_table(
 
 FILM_TITLES_SQL = "SELECT * FROM film_titles"
 TITLES_POLISH_SQL = "SELECT * FROM film_titles WHERE language = 'Polish'"
+
+
+VOTE_COUNTS = [*(f"votes_{i}" for i in range(10, 0, -1)), "total_votes"]
+GROUP_VOTE_COUNTS = ["males_allages_votes", "females_allages_votes"]
+
+
+def genre_vote_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated films and summed vote counts per genre, with the mean score that these votes give.
+
+    A film counts once in each genre it lists. Repeated rating rows count once.
+    """
+    ratings = read_table(spark, data_dir, "title_ratings").select("imdb_title_id", *VOTE_COUNTS, *GROUP_VOTE_COUNTS).distinct()
+    names = F.array_distinct(F.transform(F.split("genre", ","), lambda name: F.trim(name)))
+    titles = read_table(spark, data_dir, "film_titles").select("imdb_title_id", names.alias("genres"))
+    films = titles.join(ratings, "imdb_title_id").withColumn("genre", F.explode("genres")).where("genre <> ''")
+    sums = films.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("films"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in VOTE_COUNTS],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in GROUP_VOTE_COUNTS],
+    )
+    votes = sum((F.col(f"votes_{i}") for i in range(2, 11)), F.col("votes_1"))
+    points = sum((F.col(f"votes_{i}") * i for i in range(2, 11)), F.col("votes_1"))
+    return sums.withColumn("mean_score", F.try_divide(points.cast("double"), votes.cast("double")))
+
+
+GENRE_VOTE_PROFILE_SQL = f"""
+WITH listed AS (
+  SELECT DISTINCT imdb_title_id, trim(g) AS genre FROM (SELECT imdb_title_id, unnest(string_split(genre, ',')) AS g FROM film_titles)
+), sums AS (
+  SELECT genre, count(*) AS films, {", ".join(f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}" for c in VOTE_COUNTS)},
+         {", ".join(f"CAST(coalesce(sum({c}), 0) AS DOUBLE) AS {c}" for c in GROUP_VOTE_COUNTS)}
+  FROM listed JOIN (SELECT DISTINCT * FROM title_ratings) USING (imdb_title_id) WHERE genre <> '' GROUP BY genre
+)
+SELECT *, ({" + ".join(f"{i} * votes_{i}" for i in range(1, 11))})::DOUBLE
+          / nullif({" + ".join(f"votes_{i}" for i in range(1, 11))}, 0) AS mean_score
+FROM sums
+"""

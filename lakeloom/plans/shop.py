@@ -13,6 +13,7 @@ from lakeloom.operators.cleaning import (
     fill_string_nulls,
     fill_strings_checked,
     select_by_type,
+    store_null_treatments,
 )
 from lakeloom.operators.profiling import null_counts_of, row_null_count
 from lakeloom.session import read_table
@@ -47,6 +48,11 @@ SHOP_NULL_COUNTS_SQL = (
 )
 
 
+def shop_tables_null_treatment(spark: SparkSession, data_dir: str, database: str = "shop_null_treatment") -> DataFrame:
+    """Store a copy of every shop table with missing text filled and one without incomplete rows, and report the changes."""
+    return store_null_treatments({t: read_table(spark, data_dir, t) for t in SHOP_TABLES}, database)
+
+
 def product_row_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULLs in each product row."""
     products = read_table(spark, data_dir, "shop_products")
@@ -204,3 +210,24 @@ def products_over_price(
 
 
 PRODUCTS_OVER_PRICE_SQL = "SELECT ProductID, Name, ListPrice FROM shop_products WHERE ListPrice > 1000"
+
+
+def _null_treatment_sql(table: str, columns: list[str], texts: list[str]) -> str:
+    def nulls(names: list[str]) -> str:
+        return " + ".join(f'count(*) FILTER (WHERE "{c}" IS NULL)' for c in names)
+
+    others = [c for c in columns if c not in texts]
+    complete = " AND ".join(f'"{c}" IS NOT NULL' for c in columns)
+    if table == "shop_products":
+        complete += ' AND NOT isnan("Weight")'
+    return (
+        f"SELECT '{table}' AS table_name, count(*) AS rows, {nulls(texts)} AS filled_values, "
+        f"{nulls(others)} AS remaining_nulls, count(*) FILTER (WHERE {complete}) AS complete_rows FROM {table}"
+    )
+
+
+SHOP_TABLES_NULL_TREATMENT_SQL = (
+    _null_treatment_sql("shop_products", PRODUCT_COLUMNS, ["Name", "ProductNumber", "Color", "Size"])
+    + " UNION ALL "
+    + _null_treatment_sql("shop_orders", ORDER_COLUMNS, ["PurchaseOrderNumber", "AccountNumber", "ShipMethod", "Comment"])
+)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakeloom.plans import credits, pageviews, shop
+from lakeloom.plans import accounts, credits, films, pageviews, shop
 from tests.support import assert_matches_sql, data_dir, duck_rows
 
 FOLDERS = ["sf0.01", "odd"]
@@ -32,6 +32,10 @@ CASES = [
     (pageviews.pageview_epoch_seconds, pageviews.PAGEVIEW_EPOCH_SECONDS_SQL),
     (pageviews.pageview_date_parts, pageviews.PAGEVIEW_DATE_PARTS_SQL),
     (pageviews.pageviews_per_minute, pageviews.PAGEVIEWS_PER_MINUTE_SQL),
+    (pageviews.pageviews_hourly_spikes, pageviews.PAGEVIEWS_HOURLY_SPIKES_SQL),
+    (shop.shop_tables_null_treatment, shop.SHOP_TABLES_NULL_TREATMENT_SQL),
+    (films.genre_vote_profile, films.GENRE_VOTE_PROFILE_SQL),
+    (accounts.account_monthly_statements, accounts.ACCOUNT_MONTHLY_STATEMENTS_SQL),
 ]
 
 
