@@ -1,9 +1,10 @@
-"""Remove passages that an earlier document already has, by content-defined chunking.
+"""Remove passages that an earlier document already has, however they are surrounded.
 
-Texts are cut where a gear rolling hash of the bytes before a word falls below a limit. A cut depends
-on those few bytes only, so a passage is cut alike wherever it stands, and text inserted before it
-moves no cut after the first. Equal chunks are found by digest, and the first one in order of
-document and place stays.
+A passage is made of windows of ``min_words`` consecutive words. A window repeats if an earlier document has
+the same one, so every word that is cut stands in a long enough stretch of one earlier document, and
+no such stretch is missed. To compare few windows, each one is first represented by its seed, the
+smallest hash of the shorter word sequences in it: equal windows have equal seeds, and neighbours mostly
+share theirs. Only windows whose seed occurs in several documents are compared.
 """
 
 from __future__ import annotations
@@ -15,85 +16,108 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.texts import NOT_SPACE, span_hashes, staged, text_chunks, word_spans
+from lakeloom.llm.texts import NOT_SPACE, span_hasher, staged, text_chunks, word_spans
 from lakeloom.session import read_table
 
-GEAR_BYTES = 16
-_GEAR = np.random.default_rng(11).integers(0, 1 << 16, 256).astype(np.uint16)
+# Repeated seeds are marked in 2^27 bits. Seeds that share a bit only add windows to compare.
+SEED_SLOTS = 1 << 21
 
 
-def cut_points(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, at: np.ndarray, mean_words: int) -> np.ndarray:
-    """Which words start a chunk: each text's first, and on average every ``mean_words``-th by the gear hash."""
-    begin = np.repeat(offsets[:-1], np.diff(at))
-    rolled = np.zeros(len(starts), np.uint16)
-    for back in range(GEAR_BYTES):
-        place = starts - 1 - back
-        rolled += np.where(place >= begin, _GEAR[data[np.maximum(place, 0)]], 0).astype(np.uint16) << np.uint16(back)
-    cuts = rolled < (1 << 16) // mean_words
-    cuts[at[:-1][np.diff(at) > 0]] = True
-    return cuts
+def text_windows(column: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
+    """For runs of texts, each window's row and seed, and its columns ``digest``, ``start``, ``end`` and ``word``.
 
+    The bytes from ``start`` to ``end`` include the white space after the window; ``word`` counts the words before it.
+    """
+    size = -(-2 * min_words // 5)
+    for first, _, data, offsets in text_chunks(column):
+        starts, ends, at = word_spans(data, offsets, NOT_SPACE)
+        heads = np.arange(len(starts) - min_words + 1)
+        text = np.searchsorted(at, heads, "right") - 1
+        whole = heads + min_words <= at[text + 1]
+        heads, text = heads[whole], text[whole]
+        if not len(heads):
+            continue
+        hashed = span_hasher(data)
+        short = hashed(starts[: len(starts) - size + 1], ends[size - 1 :])
+        seeds = short[heads]
+        for later in range(1, min_words - size + 1):
+            np.minimum(seeds, short[heads + later], out=seeds)
+        until = np.append(starts, len(data))[heads + min_words]
+        yield first + text, seeds, {
+            "digest": hashed(starts[heads], ends[heads + min_words - 1]).view(np.int64),
+            "start": (starts[heads] - offsets[text]).astype(np.int32),
+            "end": (np.minimum(until, offsets[text + 1]) - offsets[text]).astype(np.int32),
+            "word": (heads - at[text]).astype(np.int32),
+        }
+
+
+def repeated_seeds(documents: DataFrame, min_words: int) -> np.ndarray:
+    """A bit for each seed that several documents have, as ``SEED_SLOTS`` words of 64 bits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            for row, seeds, _ in text_windows(batch.column("text"), min_words):
+                new = np.append(True, (seeds[1:] != seeds[:-1]) | (row[1:] != row[:-1]))
+                yield pa.RecordBatch.from_pydict({"seed": seeds[new].view(np.int64), "doc_id": ids[row[new]]})
 
-def content_chunks(documents: DataFrame, mean_words: int) -> DataFrame:
-    """One row per chunk: ``digest``, ``doc_id``, its range of the text's bytes up to the next chunk, and its ``words``."""
+    seeds = documents.mapInArrow(run, "seed long, doc_id long").groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    slot = F.shiftright("seed", 6).bitwiseAND(F.lit(SEED_SLOTS - 1)).cast("int").alias("slot")
+    marks = seeds.where("a < b").groupBy(slot).agg(F.expr("bit_or(shiftleft(1L, cast(seed & 63 AS int)))").alias("bits")).toArrow()
+    out = np.zeros(SEED_SLOTS, np.int64)
+    out[marks["slot"].to_numpy()] = marks["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def shared_windows(documents: DataFrame, min_words: int) -> DataFrame:
+    """The windows that several documents may have: ``digest``, ``doc_id``, ``start``, ``end`` and ``word``."""
+    marks = repeated_seeds(documents, min_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for first, _, data, offsets in text_chunks(batch.column("text")):
-                starts, ends, at = word_spans(data, offsets, NOT_SPACE)
-                if not len(starts):
-                    continue
-                heads = np.flatnonzero(cut_points(data, offsets, starts, at, mean_words))
-                tails = np.append(heads[1:], len(starts))
-                text = np.searchsorted(at, heads, "right") - 1
-                until = np.append(starts[heads[1:]], len(data))
-                yield pa.RecordBatch.from_pydict({
-                    "digest": span_hashes(data, starts[heads], ends[tails - 1]).view(np.int64),
-                    "doc_id": ids[first + text],
-                    "start": (starts[heads] - offsets[text]).astype(np.int32),
-                    "end": (np.minimum(until, offsets[text + 1]) - offsets[text]).astype(np.int32),
-                    "words": (tails - heads).astype(np.int32),
-                })
+            for row, seeds, windows in text_windows(batch.column("text"), min_words):
+                slot = (seeds >> np.uint64(6)) & np.uint64(SEED_SLOTS - 1)
+                kept = np.flatnonzero((marks[slot] >> (seeds & np.uint64(63))) & np.uint64(1))
+                columns = {name: values[kept] for name, values in windows.items()}
+                yield pa.RecordBatch.from_pydict({"digest": columns.pop("digest"), "doc_id": ids[row[kept]], **columns})
 
-    known = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    return known.mapInArrow(run, "digest long, doc_id long, start int, end int, words int")
+    return documents.mapInArrow(run, "digest long, doc_id long, start int, end int, word int")
 
 
 PASSAGES = "array<struct<start:int,end:int,words:int,source_id:long>>"
 _PASSAGES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("source_id", pa.int64())]))
 
 
-def _runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Join each document's adjoining chunks and keep the long enough runs."""
+def _joined(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Join each document's windows that overlap or adjoin."""
     for batch in batches:
-        lists = batch.column("chunks")
-        start, end, words, source = (lists.flatten().field(i).to_numpy() for i in range(4))
+        lists = batch.column("windows")
+        start, end, word, source = (lists.flatten().field(i).to_numpy() for i in range(4))
         row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        heads = np.flatnonzero(np.append(True, (start[1:] != end[:-1]) | (row[1:] != row[:-1])))
+        heads = np.flatnonzero(np.append(True, (start[1:] > end[:-1]) | (row[1:] != row[:-1])))
         tails = np.append(heads[1:], len(start)) - 1
-        total = np.add.reduceat(words, heads)
-        out: list[list[dict]] = [[] for _ in range(len(lists))]
-        for i in np.flatnonzero(total >= min_words):
-            a, b = heads[i], tails[i]
-            out[row[a]].append({"start": start[a], "end": end[b], "words": total[i], "source_id": source[a]})
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, _PASSAGES)], ["doc_id", "passages"])
+        columns = [start[heads], end[tails], word[tails] - word[heads] + np.int32(min_words), source[heads]]
+        found = pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(_PASSAGES.value_type))
+        at = np.searchsorted(row[heads], np.arange(len(lists) + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(at, found)], ["doc_id", "passages"])
 
 
-def repeated_passages(documents: DataFrame, min_words: int = 20, mean_words: int = 5) -> DataFrame:
-    """Per document, the ``passages`` that repeat documents of smaller id: byte ranges of adjoining repeated chunks.
+def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
+    """Per document, the ``passages`` that repeat documents of smaller id, as byte ranges.
 
-    Only runs of ``min_words`` words or more count, so common phrases and single lines stay. ``source_id``
-    is the first document with the passage's first chunk. Documents without such a passage have no row.
+    They hold every stretch of ``min_words`` words or more that stands in one earlier document, and nothing else;
+    stretches that overlap or adjoin are one passage. ``source_id`` is the first document with the passage's
+    first ``min_words`` words. Documents without such a passage have no row.
     """
-    chunks = content_chunks(documents, mean_words)
-    firsts = chunks.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    # Written apart, so that Spark can split the join where a chunk is very common.
-    firsts = staged(firsts.where("source_id < last_id").select("digest", "source_id"), "repeated-chunks")
-    repeats = chunks.join(firsts, "digest").where("doc_id > source_id")
-    # A group is one document's chunks.
-    grouped = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "words", "source_id"))).alias("chunks"))
-    return grouped.mapInArrow(lambda batches: _runs(batches, min_words), f"doc_id long, passages {PASSAGES}").where(F.size("passages") > 0)
+    known = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    windows = shared_windows(known, min_words)
+    # Written apart, so that Spark can split the join where a window is very common.
+    firsts = staged(windows.groupBy("digest").agg(F.min("doc_id").alias("source_id")), "first-windows")
+    repeats = windows.join(firsts, "digest").where("doc_id > source_id")
+    # A group is one document's windows.
+    grouped = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "word", "source_id"))).alias("windows"))
+    return grouped.mapInArrow(lambda batches: _joined(batches, min_words), f"doc_id long, passages {PASSAGES}")
 
 
 def without_ranges(text: Column, ranges: Column) -> Column:
@@ -108,14 +132,14 @@ def without_ranges(text: Column, ranges: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(0), F.size(ranges)), kept), "")
 
 
-def remove_repeated_passages(documents: DataFrame, min_words: int = 20, mean_words: int = 5) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
     """Return ``document``, all columns of the input with its ``text`` shortened, and the ``passages`` taken out.
 
     The first document that has a passage keeps it, as do all documents whose id is null. Every document keeps its
     row, a full copy of earlier ones with an empty text. Null texts stay null. Repeats inside a document
     stay. Documents that share an id count as one.
     """
-    found = repeated_passages(documents, min_words, mean_words)
+    found = repeated_passages(documents, min_words)
     whole = documents.select(F.struct("*").alias("document"))
     joined = whole.join(found, F.col("document.doc_id") == F.col("doc_id"), "left")
     text = F.when(F.col("passages").isNull(), F.col("document.text")).otherwise(without_ranges(F.col("document.text"), F.col("passages")))

@@ -179,3 +179,11 @@ def test_repeated_passages_are_cut_once(docs, empty):
     unchanged = set(range(len(TEXTS))) - {0, 6, 7, 9}
     assert all(got[i].text == TEXTS[i] and got[i].n == 2 for i in unchanged)
     assert passages.remove_repeated_passages(empty).count() == 0
+
+
+def test_phrases_of_several_documents_are_no_passage(spark):
+    phrases = [prose(1000 + i, 12) for i in range(400)]
+    mixed = " ".join(phrases[::-1])
+    rows = [(i, p + " " + prose(2000 + i, 30)) for i, p in enumerate(phrases)] + [(1000, mixed)]
+    got = {r.document.doc_id: r for r in passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1000].document.text == mixed and got[1000].passages is None
