@@ -187,3 +187,14 @@ def test_phrases_of_several_documents_are_no_passage(spark):
     rows = [(i, p + " " + prose(2000 + i, 30)) for i, p in enumerate(phrases)] + [(1000, mixed)]
     got = {r.document.doc_id: r for r in passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1000].document.text == mixed and got[1000].passages is None
+
+
+def test_passages_are_cut_at_their_true_ends(spark):
+    rows = []
+    for i in range(600):
+        passage = prose(10_000 + i, 51)
+        rows.append((i, f"{prose(20_000 + i, 9)} {passage} {prose(30_000 + i, 9)}"))
+        rows.append((1000 + i, f"first{i} {passage} last{i}"))
+    got = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("document.doc_id >= 1000").collect()
+    assert {r.document.text for r in got} == {f"first{i} last{i}" for i in range(600)}
+    assert {p.words for r in got for p in r.passages} == {51} and all(len(r.passages) == 1 for r in got)
