@@ -29,13 +29,26 @@ PHRASES = {
 
 @dataclass(frozen=True)
 class Notice:
-    """A licence notice: its label, its words, and the phrase that must be there word for word."""
+    """A licence notice: its label, its words, and the phrase that must be there word for word, if not all of it."""
 
     label: str
     text: str
-    key: str
+    key: str = ""
 
 
+def _gnu_headers(label: str, name: str, version: str) -> tuple[Notice, ...]:
+    """The usual source headers of a GNU licence, with or without the choice of later versions."""
+    published = f"gnu {name} public license as published by the free software foundation"
+    return Notice(label, f"{published} either version {version}"), Notice(label, f"{published} version {version}")
+
+
+# Licence names as they follow "SPDX-License-Identifier:".
+IDENTIFIERS = {
+    "mit": "mit", "apache 2 0": "apache-2", "gpl 2 0": "gpl-2", "gpl 3 0": "gpl-3", "lgpl 2 0": "lgpl-2", "lgpl 2 1": "lgpl-2-1",
+    "lgpl 3 0": "lgpl-3", "agpl 3 0": "agpl-3", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "isc": "isc", "mpl 2 0": "mpl-2",
+    "epl 2 0": "epl-2", "bsl 1 0": "boost", "zlib": "zlib", "unlicense": "unlicense", "cc0 1 0": "cc0",
+}
+
 NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
     Notice("gpl-3", "this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
@@ -45,6 +58,30 @@ NOTICES = (
     Notice("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike"),
     Notice("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial"),
     Notice("all-rights-reserved", "all rights reserved", "all rights reserved"),
+    *_gnu_headers("gpl-3", "general", "3"),
+    *_gnu_headers("gpl-2", "general", "2"),
+    *_gnu_headers("lgpl-3", "lesser general", "3"),
+    *_gnu_headers("lgpl-2-1", "lesser general", "2 1"),
+    *_gnu_headers("lgpl-2", "lesser general", "2 of the license"),
+    *_gnu_headers("lgpl-2", "library general", "2"),
+    *_gnu_headers("agpl-3", "affero general", "3"),
+    Notice("lgpl-3", "gnu lesser general public license version 3"),
+    Notice("lgpl-2-1", "gnu lesser general public license version 2 1"),
+    Notice("lgpl-2", "gnu library general public license version 2"),
+    Notice("agpl-3", "gnu affero general public license version 3"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies", "distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    Notice("mpl-2", "mozilla public license version 2 0"),
+    Notice("epl-2", "eclipse public license 2 0"),
+    Notice("epl-2", "eclipse public license v 2 0"),
+    Notice("boost", "boost software license version 1 0"),
+    Notice("zlib", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain"),
+    Notice("cc0", "waived all copyright and related or neighboring rights"),
+    Notice("cc0", "cc0 1 0 universal"),
+    *(Notice("cc-by", f"creative commons attribution {version}") for version in ("4 0", "3 0", "2 5", "2 0")),
+    *(Notice("cc-by", f"cc by {version}") for version in ("4 0", "3 0", "2 5", "2 0")),
+    Notice("cc-by-sa", "cc by sa"),
+    *(Notice(label, f"spdx license identifier {name}") for name, label in IDENTIFIERS.items()),
 )
 
 # Digits, letters and non-ASCII characters: [^\x00-\x2F\x3A-\x60\x7B-\x7F] after lower-casing.
@@ -78,7 +115,7 @@ class LicenseIndex:
 
     @staticmethod
     def _place(notice: Notice) -> tuple[int, int]:
-        words, key = notice.text.split(), notice.key.split()
+        words, key = notice.text.split(), (notice.key or notice.text).split()
         at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
         return at, at + len(key)
 

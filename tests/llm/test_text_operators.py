@@ -170,6 +170,30 @@ def test_licence_places(docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_licence_headers_as_files_have_them(spark):
+    gnu = "under the terms of the GNU {} Public License as published by\n * the Free Software Foundation{} version {} of the License, or\n * (at your option) any later version."
+    headers = [
+        ("gpl-3", gnu.format("General", ", either", "3")),
+        ("gpl-2", gnu.format("General", "; either", "2")),
+        ("gpl-2", gnu.format("General", ";", "2")),
+        ("lgpl-2-1", gnu.format("Lesser General", "; either", "2.1")),
+        ("lgpl-3", gnu.format("Lesser General", ", either", "3")),
+        ("lgpl-2", gnu.format("Library General", "; either", "2")),
+        ("agpl-3", gnu.format("Affero General", ", either", "3")),
+        ("agpl-3", "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007"),
+        ("isc", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        ("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+        ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+        ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("lgpl-2-1", "// SPDX-License-Identifier: LGPL-2.1-or-later"),
+        ("", "The general public may license the software of this foundation."),
+    ]
+    table = spark.createDataFrame([(i, f"{prose(i, 20)}\n{text}\n{prose(i, 5)}") for i, (_, text) in enumerate(headers)], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()}
+    assert [got[i] for i in range(len(headers))] == [label for label, _ in headers]
+
+
 def test_repeated_passages_are_cut_once(docs, empty):
     got = {r.document.doc_id: r.document for r in passages.remove_repeated_passages(docs).collect()}
     middle = " ".join(PASSAGE.split()[15:45])
