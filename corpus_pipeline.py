@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes what the one before it kept, as written to Parquet, and returns the same columns; the
-last one returns token ids. Rows that share a ``doc_id`` are treated as one document: they stay or go together.
+last one returns token ids and what they decode to. Rows that share a ``doc_id`` are treated as one
+document: they stay or go together.
 """
 
 from __future__ import annotations
@@ -56,8 +57,9 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of each document, with its next-best segmentations."""
-    return pieces.encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Piece ids of each document, with its next-best segmentations and the text decoded from the ids."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.decode_pieces(pieces.encode_pieces(docs, model), model)
 
 
 STAGES = [

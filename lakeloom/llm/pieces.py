@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeloom.llm.texts import SpanCache, span_hasher, span_hashes, text_chunks
 from lakeloom.session import read_table
@@ -29,6 +30,8 @@ ENCODED = "ids array<int>, score double, alternatives array<struct<score:double,
 _EDIT = pa.struct([("at", pa.int32()), ("count", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))]))
 _NEVER = -1e18
+# Ids that are decoded at a time, so that memory follows the longest text and not the batch.
+DECODED_IDS = 1 << 16
 
 
 class PieceModel:
@@ -249,20 +252,26 @@ def encode_pieces(documents: DataFrame, model: str, best: int = 3) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
-    """Return ``doc_id`` and ``text`` for rows with ``doc_id`` and ``ids``; no ids give an empty text."""
+    """Return all columns of rows with ``ids``, and the ``text`` that these stand for; no ids give an empty text."""
+    encoded = encoded.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(model)
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                lists = part.column("ids").fill_null([])
-                at = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(pieces.decode(lists.flatten().to_numpy(), at), pa.string())], ["doc_id", "text"])
+            total = np.concatenate(([0], np.cumsum(batch.column("ids").fill_null([]).value_lengths().to_numpy(), dtype=np.int64)))
+            first = 0
+            while first < batch.num_rows:
+                end = max(first + 1, int(np.searchsorted(total, total[first] + DECODED_IDS, "right")) - 1)
+                part = batch.slice(first, end - first)
+                ids = part.column("ids").fill_null([]).flatten().to_numpy()
+                text = pa.array(pieces.decode(ids, total[first : end + 1] - total[first]), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, text], [*part.schema.names, "text"])
+                first = end
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+    return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("text", StringType())]))
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Piece ids of all documents with their two next-best segmentations."""
-    return encode_pieces(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Piece ids of all documents with their two next-best segmentations, and the texts decoded from the ids."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return decode_pieces(encode_pieces(read_table(spark, sf_dir, "documents"), model), model)

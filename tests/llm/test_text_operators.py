@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from lakeloom.llm import jaccard, language, licenses, mixture, passages, pieces, quality, token_files
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars int, quality int, n int"
@@ -160,6 +161,15 @@ def test_pieces_round_trip_and_best_paths(docs, empty):
     assert np.allclose([score[0], *(o["score"] for o in others[0])], sorted(paths(b" " + text), reverse=True)[:6])
 
 
+def test_all_documents_are_decoded_beside_their_ids(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(pieces, "DECODED_IDS", 500)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in pieces.document_pieces(spark, str(tmp_path)).collect()}
+    assert {i: r.text for i, r in got.items()} == {i: t or "" for i, t in enumerate(TEXTS)}
+    assert got[5].ids and len(got[5].alternatives) == 2
+    assert {r.doc_id: r.text for r in corpus_pipeline.encode(spark, docs, str(tmp_path)).collect()} == {i: r.text for i, r in got.items()}
+
+
 def test_licence_places(docs, empty):
     got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     last = got[len(TEXTS) - 1]
