@@ -3,8 +3,8 @@
 The vectors are dealt by a hash of their id into slices of bounded size, so a crowded bucket is spread
 over all slices. Each slice hashes its vectors into several tables: a bucket is a cell of a grid over
 random Gaussian projections. A query visits the buckets of each table in the order in which they are
-likely to hold a near neighbour, until that chance adds up to the wanted recall. The candidates
-of all tables are then ranked by exact distance.
+likely to hold a near neighbour, until that chance adds up to the wanted recall and there are enough
+candidates. The candidates of all tables are then ranked by exact distance.
 """
 
 from __future__ import annotations
@@ -37,20 +37,29 @@ class SliceIndex:
         self.ids, self.vectors, self.near = ids, vectors, near
         self.single = vectors.astype(np.float32)
         self.squares = np.einsum("ij,ij->i", vectors, vectors)
+        # Rows that share an id count once, so as many more are needed.
+        self.spare = len(ids) - len(np.unique(ids))
         rng = np.random.default_rng(seed)
-        self.sample = rng.permutation(len(ids))[:SAMPLE_ROWS]
+        # Copies say nothing about how far neighbours are.
+        rows = np.ascontiguousarray(vectors).view(f"V{vectors.itemsize * vectors.shape[1]}").ravel()
+        distinct = np.unique(rows, return_index=True)[1]
+        self.sample = rng.permutation(distinct)[:SAMPLE_ROWS]
         # The vector at this rank within the sample is at least as far as the last neighbour wanted.
-        self.rank = min(len(self.sample) - 1, -(-near * len(self.sample) // len(ids)))
+        self.rank = min(len(self.sample) - 1, -(-near * len(self.sample) // len(distinct)))
         self.width = max(float(np.median(self._reach(vectors[self.sample[:64]]))), 1e-12)
         self.tables = []
         for _ in range(TABLES):
             axes = rng.normal(size=(vectors.shape[1], PROJECTIONS))
             shift = rng.uniform(0, self.width, PROJECTIONS)
-            cells = np.floor((vectors @ axes + shift) / self.width).astype(np.int64)
-            low = cells.min(axis=0)
-            buckets, rows = np.unique(cells - low, axis=0, return_inverse=True)
+            cells = np.floor((vectors @ axes + shift) / self.width)
+            # Only cells that hold vectors have a number: those of the first axis come first, and so on.
+            used = [np.unique(column, return_inverse=True) for column in cells.T]
+            sizes = np.array([len(places) for places, _ in used])
+            numbers = np.stack([number for _, number in used], axis=1) + np.cumsum(sizes) - sizes
+            buckets, rows = np.unique(numbers, axis=0, return_inverse=True)
             order = np.argsort(rows.ravel(), kind="stable")
-            self.tables.append((axes, shift, low, buckets, order, np.concatenate(([0], np.cumsum(np.bincount(rows.ravel()))))))
+            at = np.concatenate(([0], np.cumsum(np.bincount(rows.ravel()))))
+            self.tables.append((axes, shift, np.concatenate([places for places, _ in used]), np.repeat(np.arange(PROJECTIONS), sizes), buckets, order, at))
 
     def _reach(self, queries: np.ndarray) -> np.ndarray:
         """An upper estimate of each query's distance to its last wanted neighbour, from the sample."""
@@ -59,17 +68,21 @@ class SliceIndex:
         return np.sqrt(np.maximum(np.partition(squares, self.rank, axis=1)[:, self.rank], 0))
 
     def candidates(self, query: np.ndarray, reach: float, recall: float) -> np.ndarray:
-        """Rows in the buckets that are visited; ``recall`` is the chance to meet a neighbour in any table."""
+        """Rows in the buckets that are visited; ``recall`` is the chance to meet a neighbour in any table.
+
+        Besides the query itself there are at least as many as are wanted, if the slice has them.
+        """
         each = 1 - (1 - recall) ** (1 / TABLES)
         found = np.zeros(len(self.ids), bool)
-        for axes, shift, low, buckets, order, at in self.tables:
-            place = (query @ axes + shift) / self.width - low
-            edges = np.arange(buckets.max() + 2)[:, None]
-            below = _normal((edges - place) * self.width / max(reach, 1e-12))
-            inside = below[1:] - below[:-1]
-            chance = inside[buckets, np.arange(PROJECTIONS)].prod(axis=1)
+        for axes, shift, cells, axis, buckets, order, at in self.tables:
+            away = cells - ((query @ axes + shift) / self.width)[axis]
+            scale = self.width / max(reach, 1e-12)
+            inside = _normal((away + 1) * scale) - _normal(away * scale)
+            chance = inside[buckets].prod(axis=1)
             visit = np.argsort(-chance, kind="stable")
-            visit = visit[: int(np.searchsorted(np.cumsum(chance[visit]), each)) + 1]
+            likely = np.searchsorted(np.cumsum(chance[visit]), each)
+            enough = np.searchsorted(np.cumsum(np.diff(at)[visit]), self.near + 1 + self.spare)
+            visit = visit[: int(max(likely, enough)) + 1]
             chosen = np.zeros(len(buckets), bool)
             chosen[visit] = True
             found[order[np.repeat(chosen, np.diff(at))]] = True
@@ -82,13 +95,20 @@ class SliceIndex:
             for i, reach in enumerate(self._reach(queries[start : start + 256]), start):
                 rows = self.candidates(queries[i], reach, recall)
                 rows = rows[self.ids[rows] != query_ids[i]]
-                if len(rows) > 4 * self.near:
+                most = self.near + self.spare
+                if len(rows) > 4 * most:
                     # Single precision leaves out only what is clearly too far.
-                    rough = self.squares[rows] - 2 * (self.single[rows] @ queries[i].astype(np.float32))
-                    limit = np.partition(rough, self.near - 1)[self.near - 1]
+                    product = (self.single[rows] @ queries[i].astype(np.float32)).astype(np.float64)
+                    large = np.flatnonzero(~np.isfinite(product))
+                    product[large] = self.vectors[rows[large]] @ queries[i]
+                    rough = self.squares[rows] - 2 * product
+                    limit = np.partition(rough, most - 1)[most - 1]
                     rows = rows[rough <= limit + 1e-4 * (self.squares[rows] + queries[i] @ queries[i])]
                 distance = np.sqrt(((self.vectors[rows] - queries[i]) ** 2).sum(axis=1))
-                best = np.lexsort((self.ids[rows], distance))[: self.near]
+                best = np.lexsort((self.ids[rows], distance))
+                if self.spare:
+                    best = best[np.sort(np.unique(self.ids[rows[best]], return_index=True)[1])]
+                best = best[: self.near]
                 out.append((np.full(len(best), query_ids[i]), self.ids[rows[best]], distance[best]))
         return pa.Table.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], schema=_FOUND) if out else _FOUND.empty_table()
 

@@ -34,6 +34,32 @@ def test_neighbours_reach_nine_tenths(spark):
     assert neighbours.nearest_neighbours(none, none).count() == 0
 
 
+def test_copies_leave_room_for_other_neighbours():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(20_000, 16))
+    vectors[:1600] = np.repeat(vectors[:200], 8, axis=0)
+    ids = np.arange(len(vectors))
+    got = neighbours.SliceIndex(ids, vectors, 10).search(ids[:1600:8], vectors[:1600:8], 0.98).to_pandas()
+    hits = []
+    for q, own in got.groupby("query_id"):
+        distance = np.linalg.norm(vectors - vectors[q], axis=1)
+        distance[q] = np.inf
+        assert len(own) == 10 and (own.score[:7] < 1e-9).all()
+        hits.append(len(set(np.argsort(distance, kind="stable")[:10]) & set(own.vec_id)))
+    assert len(hits) == 200 and np.mean(hits) >= 9 and min(hits) >= 8
+
+
+def test_long_vectors_and_many_copies_need_little_memory():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(2000, 16))
+    vectors[0] = 1e30
+    vectors[500:1900] = vectors[500]
+    ids = np.arange(len(vectors))
+    for some in (vectors, vectors[500:1900]):
+        got = neighbours.SliceIndex(ids[: len(some)], some, 10).search(ids[:600:50], some[:600:50], 0.98).to_pandas()
+        assert (got.groupby("query_id").size() == 10).all() and got.query_id.nunique() == 12
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 64)
     df, vectors = table(spark)
