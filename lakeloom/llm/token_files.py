@@ -122,7 +122,7 @@ class WordEncoder:
         plain = [w.isascii() and w.isalpha() for w in words]
         rest = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
         model = self.tokenizer.model
-        return [[t.id for t in model.tokenize(w)] if p else next(rest).ids for w, p in zip(words, plain)]
+        return [[t.id for t in model.tokenize(w.lower())] if p else next(rest).ids for w, p in zip(words, plain)]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and where each text's ids start and end."""

@@ -73,6 +73,21 @@ def test_token_files_equal_the_tokenizer(spark, docs, empty, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_token_ids_ignore_neighbours(spark, tmp_path):
+    """Capitals next to a combining accent or the mark of a special token get the same ids as anywhere else."""
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    rng = random.Random(4)
+    marks = ["The Cat sat on London Bridge", "cafe\u0301", "CAFE\u0301", "<|", "<|EndOfText|>x", "É", "don't", "A.B", "İ", " "]
+    texts = marks[:4] + ["".join(rng.choice([*marks, "Abc", "Z", " ", "\n"]) for _ in range(rng.randrange(1, 9))) for _ in range(500)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    token_files.write_token_files(df, f"{tmp_path}/mixed", path)
+    found = {r.doc_id: r.ids for r in token_files.read_token_files(spark, f"{tmp_path}/mixed").collect()}
+    plain = Tokenizer.from_file(path)
+    assert [found[i] for i in range(len(texts))] == [[*plain.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_near_copies_equal_brute_force(docs, empty):
     def shingle_set(text, size):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
