@@ -22,11 +22,20 @@ from lakeloom.operators.joins import broadcast_if_small
 from lakeloom.operators.windows import null_safe_join
 
 
+def refuse_empty_text(df: DataFrame, partition_by: Sequence[str]) -> None:
+    """Raise ``ValueError`` if a partition column has empty text, which Spark stores in the same directory as NULL."""
+    for field in df.select(*[F.col(f"`{c}`") for c in partition_by]).schema:
+        if isinstance(field.dataType, T.StringType) and not df.where(F.col(f"`{field.name}`") == "").isEmpty():
+            raise ValueError(f"{field.name} has empty text, which would be read back as NULL from a partitioned dataset")
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
     """Write ``df`` with one directory per value of ``partition_by``, replacing ``path``.
 
     Rows of one value meet in few tasks first, as many as their size needs, so that few files are written.
+    Empty text in ``partition_by`` is refused before anything is replaced.
     """
+    refuse_empty_text(df, partition_by)
     df.hint("rebalance", *partition_by).write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
 
 
@@ -104,6 +113,7 @@ def compact_dataset(
     src = read_dataset(spark, source, fmt=fmt, schema=schema)
     columns = src.columns
     keys = list(partition_by)
+    refuse_empty_text(src, keys)
     tagged = (
         src.sortWithinPartitions(*keys)
         .withColumn("_split", F.spark_partition_id())
@@ -144,6 +154,7 @@ def cluster_dataset(
     """
     src = read_dataset(spark, source, fmt=fmt, schema=schema)
     columns = src.columns
+    refuse_empty_text(src, partition_by)
     n = max(1, math.ceil(src.count() / rows_per_file))
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in columns])
     keys = [F.col(f"`{c}`") for c in partition_by]

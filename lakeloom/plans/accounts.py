@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import utc_date
+from lakeloom.operators.timelines import latest_event
 from lakeloom.operators.windows import global_cumulative_sums, positional_neighbours, running_range_stats
 from lakeloom.session import read_table
 
@@ -246,3 +247,37 @@ SELECT AccountId, month, CAST(closing - credits - debits AS DECIMAL(28,2)) AS op
        CAST(debits AS DECIMAL(28,2)) AS debits, CAST(closing AS DECIMAL(28,2)) AS closing, transactions
 FROM balances
 """
+
+
+def settlement_previous_transaction(spark: SparkSession, data_dir: str, **split) -> DataFrame:
+    """Each settlement transaction with the account's latest one of an earlier day, and the days since.
+
+    Of several on that day, the one with the largest amount is taken. ``split`` says when an account is too large for one task.
+    """
+    rows = read_table(spark, data_dir, "settlement_txns").select(*TXN_COLUMNS)
+    previous = F.struct("TranDate", "TranAmt")
+    found = latest_event(rows, "TranDate", rows, "TranDate", previous, "previous", ["AccountId"], **split)
+    since = F.date_diff("TranDate", "previous.TranDate")
+    return found.select(*TXN_COLUMNS, F.col("previous.TranDate").alias("previous_date"), F.col("previous.TranAmt").alias("previous_amount"), since.alias("days_since"))
+
+
+SETTLEMENT_PREVIOUS_TRANSACTION_SQL = """
+WITH days AS (SELECT AccountId, TranDate, max(TranAmt) AS top FROM settlement_txns GROUP BY 1, 2),
+     before AS (SELECT AccountId, TranDate, lag(TranDate) OVER w AS previous_date, lag(top) OVER w AS previous_amount
+                FROM days WINDOW w AS (PARTITION BY AccountId ORDER BY TranDate))
+SELECT t.AccountId, t.TranDate, t.TranAmt, previous_date, previous_amount, CAST(t.TranDate - previous_date AS INTEGER) AS days_since
+FROM settlement_txns t JOIN before b ON t.AccountId = b.AccountId AND t.TranDate = b.TranDate
+"""
+
+
+def settlement_running_stats(spark: SparkSession, data_dir: str, **split) -> DataFrame:
+    """Running statistics per account of the settlement transactions, a third of which are of one account.
+
+    The frames run over one row per account and day, so that account's rows are first added up where they are read.
+    """
+    rows = read_table(spark, data_dir, "settlement_txns").select(*TXN_COLUMNS)
+    names = {"avg": "RunAvg", "count_rows": "RunQty", "min": "RunMin", "max": "RunMax", "sum": "RunTotal"}
+    return running_range_stats(rows, "AccountId", "TranDate", "TranAmt", names, sum_type="decimal(28,2)", **split)
+
+
+SETTLEMENT_RUNNING_STATS_SQL = ACCOUNT_RUNNING_STATS_SQL.replace("account_txns", "settlement_txns")

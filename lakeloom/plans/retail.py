@@ -13,11 +13,13 @@ from lakeloom.operators.layout import (
     file_profile,
     load_history,
     lookup_rows,
+    lookup_rows_sql,
     read_dataset,
     register_external_table,
     retain_snapshots,
     write_partitioned,
 )
+from lakeloom.operators.windows import null_safe_join
 from lakeloom.session import fresh_location, fresh_name, read_table
 
 RETAIL_COLUMNS = [
@@ -66,6 +68,13 @@ def retail_stockcode_lookup(
     return lookup_rows(lines, "StockCode", code)
 
 
+def retail_stockcode_query(spark: SparkSession, data_dir: str, code: str = DEFAULT_STOCK_CODE) -> DataFrame:
+    """The same lookup as a SQL query over the dataset's table in the catalog."""
+    name = fresh_name("retail_lines")
+    register_external_table(spark, name, store_partitioned(spark, data_dir), RETAIL_DDL, ["Country"])
+    return lookup_rows_sql(spark, name, "StockCode", code).select(*RETAIL_COLUMNS)
+
+
 RETAIL_STOCKCODE_LOOKUP_SQL = f"SELECT * FROM retail_lines WHERE StockCode = '{DEFAULT_STOCK_CODE}'"
 
 
@@ -220,3 +229,22 @@ def retail_lookup_files_scanned(
     layouts = [("stored", stored), ("compacted", compacted), ("clustered", clustered)]
     parts = [files_admitting(spark.read.parquet(path), "StockCode", code, name) for name, path in layouts]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def retail_compaction_report(spark: SparkSession, source: str, rows_per_file: int | None = None) -> DataFrame:
+    """Compact the dataset at ``source`` into a new location, and report rows and files per country, before and after.
+
+    ``rows_per_file`` is by default a tenth of the largest country's rows. However the rows were spread over files,
+    each country ends up in the fewest files.
+    """
+    before = file_profile(read_dataset(spark, source, schema=RETAIL_DDL), ["Country"]).withColumnRenamed("files", "source_files")
+    most = before.agg(F.max("rows")).first()[0] or 1
+    target = fresh_location(spark, "retail_compacted")
+    compacted = compact_dataset(spark, source, target, ["Country"], rows_per_file or -(-most // 10), schema=RETAIL_DDL)
+    return null_safe_join(file_profile(compacted, ["Country"]), before.drop("rows"), ["Country"]).select("Country", "rows", "source_files", "files")
+
+
+RETAIL_COMPACTION_REPORT_SQL = """
+WITH c AS (SELECT Country, count(*) AS rows FROM retail_lines GROUP BY 1), p AS (SELECT ceil(max(rows) / 10) AS n FROM c)
+SELECT Country, rows, CAST(ceil(rows / n) AS BIGINT) AS files FROM c, p
+"""

@@ -16,6 +16,7 @@ from lakeloom.operators.cleaning import (
     store_null_treatments,
 )
 from lakeloom.operators.profiling import null_counts_of, row_null_count
+from lakeloom.operators.timelines import latest_event, totals_over_time
 from lakeloom.session import read_table
 
 SHOP_TABLES = ["shop_products", "shop_orders"]
@@ -231,3 +232,21 @@ SHOP_TABLES_NULL_TREATMENT_SQL = (
     + " UNION ALL "
     + _null_treatment_sql("shop_orders", ORDER_COLUMNS, ["PurchaseOrderNumber", "AccountNumber", "ShipMethod", "Comment"])
 )
+
+
+def shop_order_assortment(spark: SparkSession, data_dir: str, **split) -> DataFrame:
+    """For every order, the products and categories on sale when it was placed, and the products' mean list price."""
+    orders = read_table(spark, data_dir, "shop_orders").select("SalesOrderID", "OrderDate")
+    products = read_table(spark, data_dir, "shop_products").withColumn("price", F.col("ListPrice").cast("decimal(20,6)"))
+    sale = totals_over_time(products, "SellStartDate", "SellEndDate", "price", "ProductCategoryID", **split)
+    found = latest_event(orders, "OrderDate", sale, "at", F.struct("open", "total", "groups"), "sale", same_time=True, **split)
+    count = lambda name: F.coalesce(F.col(f"sale.{name}"), F.lit(0)).cast("long")
+    mean = F.try_divide(F.col("sale.total").cast("double"), count("open"))
+    return found.select("SalesOrderID", "OrderDate", count("open").alias("products"), count("groups").alias("categories"), mean.alias("mean_list_price"))
+
+
+SHOP_ORDER_ASSORTMENT_SQL = """
+SELECT SalesOrderID, OrderDate, count(ProductID) AS products, count(DISTINCT ProductCategoryID) AS categories, avg(ListPrice) AS mean_list_price
+FROM shop_orders LEFT JOIN shop_products ON SellStartDate <= OrderDate AND (SellEndDate IS NULL OR SellEndDate >= OrderDate)
+GROUP BY 1, 2
+"""

@@ -2,8 +2,8 @@
 JSON, plain text and Parquet.
 
 CSV is read and written with RFC 4180 quoting (a quote inside a value is doubled), so text
-holding commas and quotes survives a round trip. Missing values are written as ``\\N``, so that empty
-text stays empty text.
+holding commas and quotes survives a round trip. A missing value is written as nothing at all and empty text as
+two quotes, so that both come back as they were.
 """
 
 from __future__ import annotations
@@ -16,19 +16,19 @@ from pyspark.sql import types as T
 
 from lakeloom.sources.messages import CORRUPT, JSON_OPTIONS, with_corrupt_column
 
-# Stands for a missing value, as in the text format of several databases.
-NULL_MARK = "\\N"
-
 # Header row, RFC 4180 quoting, and text kept exactly (Spark's writer trims spaces by default).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": NULL_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The reader takes this text, and a field with nothing in it, for a missing value. No other text may be lost that way.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\x00"}
+WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+
 JSON_MODES = {"keep": "PERMISSIVE", "drop": "DROPMALFORMED", "fail": "FAILFAST"}
 
 log = logging.getLogger("lakeloom")
@@ -48,7 +48,7 @@ def read_csv(
     ``infer`` the types are inferred from the values (an extra pass); otherwise every
     column is a string named from the header.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("sep", sep).options(**options)
+    reader = spark.read.options(**READ_OPTIONS).option("sep", sep).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
@@ -58,7 +58,7 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists", **options: str) -> None:
     """Write CSV with a header to ``path`` (by default a new location)."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("sep", sep).options(**options).csv(path)
+    df.write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep).options(**options).csv(path)
 
 
 def read_csv_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, **options: str) -> DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "film_people", "film_titles", "title_ratings", "title_credits", "page_views", "retail_lines",
-    "post_feed", "account_txns", "staff_salaries", "shop_products", "shop_orders",
+    "post_feed", "account_txns", "settlement_txns", "staff_salaries", "shop_products", "shop_orders",
 ]
 
 

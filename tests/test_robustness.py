@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lakeloom.functions.dates import format_epoch_millis_utc, millis_to_timestamp
-from lakeloom.operators.layout import cluster_dataset, compact_dataset, register_external_table, write_partitioned
+from lakeloom.operators.catalog import save_managed_table
+from lakeloom.operators.layout import cluster_dataset, compact_dataset, read_dataset, register_external_table, write_partitioned
 from lakeloom.plans import pageviews
 from lakeloom.session import ensure_database, fresh_name
 from lakeloom.sources.files import read_csv, write_csv
@@ -100,3 +101,27 @@ def test_published_table_is_never_missing(spark):
 def test_kafka_records_are_text(spark):
     raw = spark.createDataFrame([(0, 1, dt.datetime(2026, 5, 4), b"k", "é".encode(), "t")], "partition int, offset bigint, timestamp timestamp, key binary, value binary, topic string")
     assert tuple(feed.kafka_records(raw).select("key", "value").first()) == ("k", "é")
+
+
+def test_text_that_looks_missing_survives_csv(spark, tmp_path):
+    rows = [("\\N", 1), ("", 2), (None, 3), ('"', None), ("NULL", 5), (" ", 6), ("a,\"b\"", 7), ("\\", 8)]
+    df = spark.createDataFrame(rows, "t string, n int")
+    write_csv(df, f"{tmp_path}/csv")
+    assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/csv", df.schema).collect()), key=str) == sorted(rows, key=str)
+    for options in ({}, {"infer": True}):
+        found = read_csv(spark, f"{tmp_path}/csv", **options).collect()
+        assert sorted(((r.t, r.n and int(r.n)) for r in found), key=str) == sorted(rows, key=str)
+
+
+def test_empty_partition_text_is_refused_before_writing(spark, tmp_path):
+    good = spark.createDataFrame([(1, "a"), (2, None)], "n int, c string")
+    bad = good.union(spark.createDataFrame([(3, "")], good.schema))
+    path = f"{tmp_path}/by_text"
+    write_partitioned(good, path, ["c"])
+    with pytest.raises(ValueError, match="empty text"):
+        write_partitioned(bad, path, ["c"])
+    assert sorted(map(tuple, read_dataset(spark, path, ["n", "c"], schema=good.schema).collect())) == [(1, "a"), (2, None)]
+    bad.write.parquet(f"{tmp_path}/plain")
+    for rewrite in (lambda: compact_dataset(spark, f"{tmp_path}/plain", f"{tmp_path}/new", ["c"], 10), lambda: cluster_dataset(spark, f"{tmp_path}/plain", f"{tmp_path}/new", ["c"], "n", 10), lambda: save_managed_table(bad, "refused", "t", ["c"])):
+        with pytest.raises(ValueError, match="empty text"):
+            rewrite()
