@@ -28,8 +28,10 @@ from lakeloom.session import read_table
 # Shingle counts are kept in this many counters, whatever the number of documents.
 COUNTERS = 1 << 20
 PART = 1 << 10
-# Cells whose parities are compared: few for every member of a list, more for pairs of documents.
+# Cells whose parities are compared: at least so many for members of a list, and more for pairs of documents.
 COARSE_CELLS, FINE_CELLS = 256, 4096
+# One in so many elements is looked up to learn how long inverted lists are.
+LOOKED_UP = 64
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -48,6 +50,14 @@ def _parity(elements: np.ndarray, cells: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _cells(elements: int) -> int:
+    """Enough cells that the parities of two unlike sets of this size differ in too many of them."""
+    cells = COARSE_CELLS
+    while cells < 0.45 * elements:
+        cells *= 4
+    return cells
+
+
 def shingle_levels(documents: DataFrame, size: int) -> np.ndarray:
     """How common each shingle is: the doubled binary logarithm of its counter over the mean counter, 0 at least.
 
@@ -78,7 +88,7 @@ def shingle_levels(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def _signatures(documents: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Per document: the set's size, a digest of it, the parity of its elements in 256 cells, and its rarest elements."""
+    """Per document: the set's size, a digest of it, the parity of its elements in some cells, and its rarest elements."""
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +99,7 @@ def _signatures(documents: DataFrame, size: int, percent: int, levels: np.ndarra
                 ids.append(row)
                 sizes.append(len(own))
                 digests.append((int(np.bitwise_xor.reduce(own)) if len(own) else 0, int(own.sum(dtype=np.uint64))))
-                parity.append(_parity(own, COARSE_CELLS))
+                parity.append(_parity(own, _cells(len(own))))
                 keep = len(own) - -(-percent * len(own) // 100) + 2
                 order = (levels[own >> np.uint64(44)] << np.uint64(56)) | (own >> np.uint64(8))
                 rare.append(own[np.argsort(order, kind="stable")[:keep]].view(np.int64))
@@ -122,11 +132,32 @@ def light_boundary(sizes: list[tuple[int, int, float]], percent: int) -> int:
     return boundary
 
 
+def _list_lengths(single: DataFrame, keep: Column) -> list[tuple[int, int, float]]:
+    """Per set size, rounded to four bits: the number of sets, and the total length of the inverted lists of one of them."""
+    step = F.greatest(F.floor(F.pow(F.lit(2.0), F.floor(F.log2("n")) - 4)), F.lit(1))
+    rounded = (F.ceil(F.col("n") / step) * step).cast("int").alias("n")
+    entries = single.select(rounded, F.explode(F.slice("rare", F.lit(1), keep)).alias("key")).where(F.pmod("key", F.lit(LOOKED_UP)) == 0)
+    entries = entries.groupBy("key", "n").agg(F.count(F.lit(1)).alias("members"))
+    lists = entries.groupBy("key").agg(F.sum("members").alias("length"))
+    lengths = entries.join(lists, "key").groupBy("n").agg((F.sum(F.col("members") * F.col("length")) / F.sum("members")).alias("length"))
+    sets = single.groupBy(rounded).agg(F.count(F.lit(1)).alias("sets"), F.avg(keep).alias("kept"))
+    # A size none of whose elements were looked up is taken to have lists of one.
+    total = F.col("kept") * F.coalesce("length", F.lit(1.0))
+    return [tuple(r) for r in sets.join(lengths, "n", "left").select("n", "sets", total).orderBy("n").collect()]
+
+
 def _can_match(percent: int) -> Column:
     """Sizes and parities of ``x`` and ``y`` allow the similarity; never false for a pair that has it."""
     sizes = (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
-    # Cells of different parity hold an element that only one set has.
-    differ = F.zip_with("x.parity", "y.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    # Cells of different parity hold an element that only one set has. Of two sets of these sizes, one may have four times the cells.
+    least = F.least(F.size("x.parity"), F.size("y.parity"))
+
+    def folded(parity: Column) -> Column:
+        part = lambda i, n: F.get(parity, i + n * least)
+        joined = F.transform(F.sequence(F.lit(0), least - 1), lambda i: part(i, 0).bitwiseXOR(part(i, 1)).bitwiseXOR(part(i, 2)).bitwiseXOR(part(i, 3)))
+        return F.when(F.size(parity) == least, parity).otherwise(joined)
+
+    differ = F.zip_with(folded(F.col("x.parity")), folded(F.col("y.parity")), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     apart = F.aggregate(differ, F.lit(0), lambda total, cells: total + cells)
     return sizes & (apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
 
@@ -170,23 +201,19 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     copies = found.select("doc_id", *same).join(folded, same).where("doc_id <> first_id").select("doc_id")
     single = found.where("n > 0").join(broadcast_if_small(staged(copies, "copies")), "doc_id", "left_anti")
 
-    # A list is scanned once per member; without counts of single elements, its length is taken as 2.
     keep = F.greatest(F.size("rare") - 1, F.lit(1))
-    step = F.greatest(F.floor(F.pow(F.lit(2.0), F.floor(F.log2("n")) - 4)), F.lit(1))
-    rounded = (F.ceil(F.col("n") / step) * step).cast("int")
-    sizes = single.groupBy(rounded.alias("n")).agg(F.count(F.lit(1)), F.avg(keep) * 2).orderBy("n").collect()
-    light = light_boundary([tuple(r) for r in sizes], percent)
+    light = light_boundary(_list_lengths(single, keep), percent)
 
     pairs = F.flatten(F.transform("rare", lambda x, i: F.transform(F.slice("rare", i + 2, F.size("rare")), lambda y: F.xxhash64(F.least(x, y), F.greatest(x, y)))))
     none = F.array().cast("array<long>")
     subsets = F.when(F.col("n") <= light, pairs).otherwise(none)
     elements = F.when(F.col("n") * 100 > light * percent, F.slice("rare", F.lit(1), keep)).otherwise(none)
-    keys = single.select("doc_id", F.explode(F.concat(subsets, elements)).alias("key"))
+    band = F.floor(F.log(F.col("n")) / -math.log(percent / 100)).cast("int").alias("band")
+    keys = single.select("doc_id", band, F.explode(F.concat(subsets, elements)).alias("key"))
     # Written apart, so that Spark can split the join where a list is long.
     shared = staged(keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key"), "shared-keys")
     # One member of each list and range of sizes stands for the others.
-    band = F.floor(F.log(F.col("n")) / -math.log(percent / 100)).alias("band")
-    lists = staged(keys.join(shared, "key").join(single.select("doc_id", "n", "parity", band), "doc_id"), "inverted-lists")
+    lists = staged(keys.join(shared, "key"), "inverted-lists")
     centre = lists.groupBy("key", "band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     first = lists.select("key", "band", F.col("doc_id").alias("a")).join(centre, ["key", "band"]).where("a > b").select("a", "b")
     links = staged(_links(first, documents, size, percent), "links")
@@ -195,14 +222,16 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     # In each list, members outside its largest group are compared with all that are in other groups. Two
     # members of one band have been compared.
     grouped = lists.join(broadcast_if_small(groups.withColumnRenamed("id", "doc_id")), "doc_id", "left")
-    grouped = grouped.select("key", "band", F.struct("doc_id", "n", "parity", F.coalesce("component", "doc_id").alias("g")).alias("x"))
-    counts = grouped.groupBy("key", "x.g").agg(F.count(F.lit(1)).alias("members"), F.min("band").alias("low"), F.max("band").alias("high"))
+    grouped = grouped.select("key", "band", "doc_id", F.coalesce("component", "doc_id").alias("g"))
+    counts = grouped.groupBy("key", "g").agg(F.count(F.lit(1)).alias("members"), F.min("band").alias("low"), F.max("band").alias("high"))
     main = counts.groupBy("key").agg(
         F.max(F.struct("members", "g"))["g"].alias("main"), F.count(F.lit(1)).alias("groups"),
         F.sum("members").alias("all"), F.min("low").alias("low"), F.max("high").alias("high"),
     )
     main = staged(main.where("groups > 1 AND (all > 2 OR low < high)").select("key", "main"), "open-lists")
-    mixed = grouped.join(broadcast_if_small(main), "key")
+    open_lists = staged(grouped.join(broadcast_if_small(main), "key"), "open-members")
+    # Sizes and parities are only needed here.
+    mixed = open_lists.join(single.select("doc_id", "n", "parity"), "doc_id").select("key", "main", F.struct("doc_id", "n", "parity", "g").alias("x"))
     others = mixed.where(F.col("x.g") != F.col("main")).select("key", F.col("x").alias("y"))
     open_pair = (F.col("x.g") != F.col("y.g")) & ((F.col("x.g") == F.col("main")) | (F.col("x.doc_id") > F.col("y.doc_id")))
     second = mixed.join(others, "key").where(open_pair & _can_match(percent))

@@ -247,3 +247,28 @@ def test_passages_are_cut_at_their_true_ends(spark):
     got = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("document.doc_id >= 1000").collect()
     assert {r.document.text for r in got} == {f"first{i} last{i}" for i in range(600)}
     assert {p.words for r in got for p in r.passages} == {51} and all(len(r.passages) == 1 for r in got)
+
+
+def test_parities_never_refuse_a_match(spark):
+    """Sets on both sides of a change in the number of cells, as similar as they have to be, and unlike ones."""
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(7)
+    rows, want = [], []
+    for size in (30, 560, 572, 620, 2270, 2280, 2700, 9200):
+        for share in (0.87, 0.93, 0.2):
+            common, rest = int(size * share), size - int(size * share)
+            sets = [np.unique(rng.integers(0, 2**63, common, np.uint64))]
+            sets = [np.concatenate([sets[0], rng.integers(0, 2**63, k, np.uint64)]) for k in (rest // 2, rest - rest // 2)]
+            x, y = ((len(s), jaccard._parity(s, jaccard._cells(len(s))).tolist()) for s in sets)
+            rows.append((len(rows), x, y))
+            want.append(share > 0.5)
+    df = spark.createDataFrame(rows, "i int, x struct<n:int,parity:array<long>>, y struct<n:int,parity:array<long>>")
+    found = [r.m for r in df.select("i", jaccard._can_match(80).alias("m")).orderBy("i").collect()]
+    assert found == want
+
+
+def test_boundary_follows_the_lists():
+    sizes = [(n, 100, n * 0.2) for n in range(5, 60)]
+    assert jaccard.light_boundary(sizes, 80) == 0
+    assert jaccard.light_boundary([(n, c, 50 * scan) for n, c, scan in sizes], 80) >= 40
