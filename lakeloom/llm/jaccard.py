@@ -29,7 +29,7 @@ from lakeloom.session import read_table
 COUNTERS = 1 << 20
 PART = 1 << 10
 # Cells whose parities are compared: at least so many for members of a list, and more for pairs of documents.
-COARSE_CELLS, FINE_CELLS = 256, 4096
+COARSE_CELLS, FINE_CELLS = 1024, 4096
 # One in so many elements is looked up to learn how long inverted lists are.
 LOOKED_UP = 64
 
@@ -146,6 +146,16 @@ def _list_lengths(single: DataFrame, keep: Column) -> list[tuple[int, int, float
     return [tuple(r) for r in sets.join(lengths, "n", "left").select("n", "sets", total).orderBy("n").collect()]
 
 
+def _different_lists(keys: DataFrame) -> DataFrame:
+    """The ``key`` of every list with several members; of lists that have the same members, only one.
+
+    Copies share many elements, and every one of their lists would give the same pairs again.
+    """
+    members = [F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("h1")]
+    members.append(F.sum(F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(1)), 32)).alias("h2"))
+    return keys.groupBy("key").agg(*members).where("members > 1").groupBy("members", "h1", "h2").agg(F.min("key").alias("key")).select("key")
+
+
 def _can_match(percent: int) -> Column:
     """Sizes and parities of ``x`` and ``y`` allow the similarity; never false for a pair that has it."""
     sizes = (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
@@ -159,6 +169,11 @@ def _can_match(percent: int) -> Column:
 
     differ = F.zip_with(folded(F.col("x.parity")), folded(F.col("y.parity")), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     apart = F.aggregate(differ, F.lit(0), lambda total, cells: total + cells)
+    # Most sets have the fewest cells; their parities are compared in compiled code.
+    least_size = COARSE_CELLS // 64
+    usual = [F.bit_count(F.get("x.parity", F.lit(i)).bitwiseXOR(F.get("y.parity", F.lit(i)))) for i in range(least_size)]
+    both_usual = (F.size("x.parity") == least_size) & (F.size("y.parity") == least_size)
+    apart = F.when(both_usual, sum(usual[1:], usual[0])).otherwise(apart)
     return sizes & (apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
 
 
@@ -211,7 +226,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     band = F.floor(F.log(F.col("n")) / -math.log(percent / 100)).cast("int").alias("band")
     keys = single.select("doc_id", band, F.explode(F.concat(subsets, elements)).alias("key"))
     # Written apart, so that Spark can split the join where a list is long.
-    shared = staged(keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key"), "shared-keys")
+    shared = staged(_different_lists(keys), "shared-keys")
     # One member of each list and range of sizes stands for the others.
     lists = staged(keys.join(shared, "key"), "inverted-lists")
     centre = lists.groupBy("key", "band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
