@@ -251,8 +251,6 @@ def test_passages_are_cut_at_their_true_ends(spark):
 
 def test_parities_never_refuse_a_match(spark):
     """Sets on both sides of a change in the number of cells, as similar as they have to be, and unlike ones."""
-    from pyspark.sql import functions as F
-
     rng = np.random.default_rng(7)
     rows, want = [], []
     for size in (30, 560, 2270, 2280, 2700, 9200):
