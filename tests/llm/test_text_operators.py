@@ -249,6 +249,31 @@ def test_passages_are_cut_at_their_true_ends(spark):
     assert {p.words for r in got for p in r.passages} == {51} and all(len(r.passages) == 1 for r in got)
 
 
+def test_repeats_equal_brute_force(spark):
+    """Few different words, many insertions, words of one letter and of 40, and other white space between them."""
+    rng = random.Random(8)
+    vocabulary = list("abcdef") + ["long" * 10, "élan", "日本"]
+    texts = []
+    for i in range(120):
+        words = [rng.choice(vocabulary) for _ in range(rng.randrange(60))]
+        for _ in range(rng.randrange(4) if i else 0):
+            other = texts[rng.randrange(i)].split()
+            start = rng.randrange(len(other) + 1)
+            words += other[start : start + rng.randrange(15, 40)] + [rng.choice(vocabulary)] * rng.randrange(3)
+        texts.append(" ".join(words))
+    for size in (1, 2, 7, 20):
+        seen, want = set(), {}
+        for i, text in enumerate(texts):
+            words = text.split()
+            own = [tuple(words[k : k + size]) for k in range(len(words) - size + 1)]
+            cut = {k + j for k, stretch in enumerate(own) if stretch in seen for j in range(size)}
+            want[i] = [w for k, w in enumerate(words) if k not in cut]
+            seen |= set(own)
+        df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+        got = {r.document.doc_id: r.document.text.split() for r in passages.remove_repeated_passages(df, size).collect()}
+        assert got == want
+
+
 def test_parities_never_refuse_a_match(spark):
     """Sets on both sides of a change in the number of cells, as similar as they have to be, and unlike ones."""
     rng = np.random.default_rng(7)
