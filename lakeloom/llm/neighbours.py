@@ -72,7 +72,8 @@ class SliceIndex:
 
         Besides the query itself there are at least as many as are wanted, if the slice has them.
         """
-        each = 1 - (1 - recall) ** (1 / TABLES)
+        # All tables rely on the same estimate of the reach, so they count as one table fewer.
+        each = 1 - (1 - recall) ** (1 / (TABLES - 1))
         found = np.zeros(len(self.ids), bool)
         for axes, shift, cells, axis, buckets, order, at in self.tables:
             away = cells - ((query @ axes + shift) / self.width)[axis]
@@ -80,7 +81,9 @@ class SliceIndex:
             inside = _normal((away + 1) * scale) - _normal(away * scale)
             chance = inside[buckets].prod(axis=1)
             visit = np.argsort(-chance, kind="stable")
-            likely = np.searchsorted(np.cumsum(chance[visit]), each)
+            # A near neighbour is in some occupied bucket, so only their chances share the whole.
+            summed = np.cumsum(chance[visit])
+            likely = np.searchsorted(summed, each * summed[-1]) if summed[-1] > 0 else len(visit)
             enough = np.searchsorted(np.cumsum(np.diff(at)[visit]), self.near + 1 + self.spare)
             visit = visit[: int(max(likely, enough)) + 1]
             chosen = np.zeros(len(buckets), bool)
@@ -113,7 +116,7 @@ class SliceIndex:
         return pa.Table.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], schema=_FOUND) if out else _FOUND.empty_table()
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, near: int = 10, recall: float = 0.98) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, near: int = 10, recall: float = 0.99) -> DataFrame:
     """Return ``query_id, rank, vec_id, score`` of the ``near`` nearest vectors found for each query.
 
     Both tables have ``vec_id`` and ``embedding``; a query's own id is never its neighbour. ``score`` is the

@@ -49,6 +49,24 @@ def test_copies_leave_room_for_other_neighbours():
     assert len(hits) == 200 and np.mean(hits) >= 9 and min(hits) >= 8
 
 
+def test_few_vectors_are_compared():
+    """The wanted recall is reached without visiting every bucket, least of all where vectors form clusters."""
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(200, 32))
+    clustered = centres[rng.integers(0, 200, 10_000)] + rng.normal(size=(10_000, 32)) * 0.3
+    for vectors, most in ((clustered, 0.15), (rng.normal(size=(10_000, 32)), 0.8)):
+        index = neighbours.SliceIndex(np.arange(len(vectors)), vectors, 10)
+        asked = np.arange(0, len(vectors), 100)
+        hits, compared = [], []
+        for q, reach in zip(asked, index._reach(vectors[asked])):
+            distance = np.linalg.norm(vectors - vectors[q], axis=1)
+            distance[q] = np.inf
+            rows = index.candidates(vectors[q], reach, 0.99)
+            hits.append(np.isin(np.argsort(distance)[:10], rows).mean())
+            compared.append(len(rows) / len(vectors))
+        assert np.mean(hits) >= 0.9 and np.mean(compared) <= most
+
+
 def test_long_vectors_and_many_copies_need_little_memory():
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(2000, 16))
