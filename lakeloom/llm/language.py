@@ -8,7 +8,7 @@ below a stated probability are rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,15 +72,18 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.5, seed: int = 5) -> LanguageModel:
-    """Train on four fifths of the texts by stochastic gradient descent and calibrate on the rest."""
+def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram buckets of a text and how often each occurs: all that training needs of it."""
+    grams = np.concatenate([np.zeros(0, np.int32), *(b for _, b in _grams(np.frombuffer(text.encode(), np.uint8)))])
+    return np.unique(grams[grams > 0], return_counts=True)
+
+
+def fit(texts: Iterable[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 6, rate: float = 0.5, seed: int = 5) -> LanguageModel:
+    """Train on four fifths of the texts, given as their n-gram counts, by stochastic gradient descent and calibrate on the rest."""
     languages = tuple(sorted(set(labels)))
     rng = np.random.default_rng(seed)
     examples = []
-    for text, label in zip(texts, labels):
-        data = np.frombuffer(text.encode(), np.uint8)
-        grams = np.concatenate([np.zeros(0, np.int32), *(b for _, b in _grams(data))])
-        at, count = np.unique(grams[grams > 0], return_counts=True)
+    for (at, count), label in zip(texts, labels):
         if len(at):
             examples.append((at, (count / count.sum()).astype(np.float32), languages.index(label)))
     if not examples:
@@ -151,10 +154,23 @@ def identify_languages(documents: DataFrame, model: LanguageModel, reject_below:
 
 
 def fit_from(documents: DataFrame, rows: int = 4000) -> LanguageModel:
-    """Fit on a sample of about ``rows`` documents at most, the same number for each non-null ``lang``."""
-    known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    sample = bounded_sample(known, "doc_id", rows, by="lang").toArrow().sort_by("doc_id")
-    return fit(sample["text"].to_pylist(), sample["lang"].to_pylist())
+    """Fit on a sample of about ``rows`` documents at most, the same number for each non-null ``lang``.
+
+    The texts stay on the executors. What is collected of each is bounded by the number of n-gram buckets.
+    """
+    known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text", "lang")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(batch.column("text")):
+                at, count = gram_counts(text.as_py())
+                grams = [pa.array([at.astype(np.int32)], pa.list_(pa.int32())), pa.array([count.astype(np.int32)], pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(i, 1), batch.column("lang").slice(i, 1), *grams], ["doc_id", "lang", "at", "count"])
+
+    counted = bounded_sample(known, "doc_id", rows, by="lang").mapInArrow(run, "doc_id long, lang string, at array<int>, count array<int>")
+    sample = counted.toArrow().sort_by("doc_id")
+    grams = ((at.values.to_numpy(), count.values.to_numpy()) for at, count in zip(sample["at"], sample["count"]))
+    return fit(grams, sample["lang"].to_pylist())
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
