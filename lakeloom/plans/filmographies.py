@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators.pairs import shared_groups
+from lakeloom.operators.windows import global_prefix_sum
 from lakeloom.session import read_table
 
 
@@ -17,24 +18,28 @@ def film_person_filmographies(spark: SparkSession, data_dir: str, **split) -> Da
     films = read_table(spark, data_dir, "film_titles").select("imdb_title_id", "year", "avg_vote", "votes")
     people = read_table(spark, data_dir, "film_people").select("imdb_name_id", "name")
     credits = read_table(spark, data_dir, "title_credits").select("imdb_name_id", "imdb_title_id", "category")
-    credits = credits.join(people, "imdb_name_id", "left_semi").join(films.select("imdb_title_id"), "imdb_title_id", "left_semi").distinct()
-    on_film = credits.select("imdb_name_id", "imdb_title_id").distinct()
+    # People are numbered in the order of their ids; many more pairs of numbers fit into a shuffle than pairs of texts.
+    ids = people.select("imdb_name_id").where("imdb_name_id IS NOT NULL").distinct().withColumn("one", F.lit(1))
+    numbers = global_prefix_sum(ids, ["imdb_name_id"], "one", "number").select("imdb_name_id", F.col("number").cast("int"))
+    credits = credits.join(numbers, "imdb_name_id").join(films.select("imdb_title_id"), "imdb_title_id", "left_semi").distinct()
+    on_film = credits.select("imdb_name_id", "number", "imdb_title_id").distinct()
 
     # The least of each struct is the one wanted: most first, ties by text.
     careers = on_film.join(films, "imdb_title_id").groupBy("imdb_name_id").agg(
-        F.count(F.lit(1)).alias("films"), F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.avg("avg_vote").alias("mean_vote"),
+        F.max("number").alias("number"), F.count(F.lit(1)).alias("films"), F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.avg("avg_vote").alias("mean_vote"),
         F.min(F.struct(-F.col("avg_vote"), -F.col("votes"), "imdb_title_id"))["imdb_title_id"].alias("best_title_id"),
     )
     held = credits.groupBy("imdb_name_id", "category").agg(F.count(F.lit(1)).alias("films"))
     main = held.groupBy("imdb_name_id").agg(F.min(F.struct(-F.col("films"), "category"))["category"].alias("main_category"))
 
-    pairs = shared_groups(on_film, "imdb_title_id", "imdb_name_id", **split)
-    side = lambda own, other: F.struct(F.col(own).alias("imdb_name_id"), F.struct((-F.col("together")).alias("less"), F.col(other).alias("id")).alias("partner"))
-    best = pairs.select(F.explode(F.array(side("a", "b"), side("b", "a"))).alias("side")).select("side.*").groupBy("imdb_name_id").agg(F.min("partner").alias("partner"))
-    found = people.join(careers, "imdb_name_id").join(main, "imdb_name_id").join(best, "imdb_name_id", "left")
+    pairs = shared_groups(on_film, "imdb_title_id", "number", both_ways=True, **split)
+    best = pairs.groupBy(F.col("a").alias("number")).agg(F.min(F.struct((-F.col("together")).alias("less"), "b")).alias("partner"))
+    partners = numbers.select(F.col("imdb_name_id").alias("partner_id"), F.col("number").alias("b"))
+    best = best.select("number", "partner.*").join(partners, "b")
+    found = people.join(careers, "imdb_name_id").join(main, "imdb_name_id").join(best, "number", "left")
     return found.select(
         "imdb_name_id", "name", "films", "first_year", "last_year", "mean_vote", "main_category", "best_title_id",
-        F.col("partner.id").alias("partner_id"), F.coalesce(-F.col("partner.less"), F.lit(0)).alias("partner_films"),
+        "partner_id", F.coalesce(-F.col("less"), F.lit(0)).alias("partner_films"),
     )
 
 

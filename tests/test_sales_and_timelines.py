@@ -49,6 +49,15 @@ def test_large_group_is_paired_in_several_tasks(spark):
     assert len(found) == 300 * 299 // 2 and found[1, 2] == 2 and set(found.values()) == {1, 2}
 
 
+def test_pairs_both_ways_equal_pairs(spark):
+    rows = [(g, i) for g in range(30) for i in range(1, 40) if (g * i) % 7 < 3]
+    members = spark.createDataFrame([*rows, (None, 5), (77, 100)], "g int, i int")
+    once = {(r.a, r.b): r.together for r in shared_groups(members, "g", "i", split_items=6).collect()}
+    both = shared_groups(members, "g", "i", split_items=6, both_ways=True).collect()
+    assert len(both) == 2 * len(once)
+    assert {(r.a, r.b): r.together for r in both} == once | {(b, a): n for (a, b), n in once.items()}
+
+
 LINES = "InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate string, UnitPrice double, CustomerID long, Country string, ingested_at timestamp"
 
 
