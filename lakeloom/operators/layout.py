@@ -94,6 +94,30 @@ def lookup_rows_sql(spark: SparkSession, table: str, column: str, value: str) ->
     )
 
 
+def number_stored_rows(src: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """``src``, which is read from files, with ``name``: the number of rows of the same ``keys`` before each row.
+
+    Rows are counted per file and input split, and the counts added up. In a dataset partitioned by ``keys``, each
+    file's rows have the same keys and follow each other, so nothing is sorted; else each split is sorted by them.
+    """
+    part = ["_split", "_file"]
+
+    def tagged(df: DataFrame) -> DataFrame:
+        return df.withColumn("_split", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
+
+    def spans(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys, *part).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"), F.max("_seq").alias("_last"))
+
+    with_file = src.select("*", F.col("_metadata.file_path").alias("_file"))
+    rows = tagged(with_file)
+    if not spans(rows).where("_last - _first + 1 > _n").isEmpty():
+        rows = tagged(with_file.sortWithinPartitions(*keys, "_file"))
+    before = Window.partitionBy(*keys).orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans(rows).select(*keys, *part, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
+    placed = null_safe_join(rows, broadcast_if_small(offsets), [*keys, *part])
+    return placed.withColumn(name, F.col("_offset") + F.col("_seq")).drop(*part, "_seq", "_offset")
+
+
 def compact_dataset(
     spark: SparkSession,
     source: str,
@@ -105,26 +129,24 @@ def compact_dataset(
 ) -> DataFrame:
     """Rewrite ``source`` into ``target`` with the fewest files of at most ``rows_per_file`` rows.
 
-    Every row gets a position within its partition value from per-(value, input split) counts
-    -- a small aggregate, prefix-summed -- and rows are sent in groups of ``rows_per_file``
-    to the writers. A value holding most of the rows is thus written by many tasks in
-    parallel, each file full, instead of by one task.
+    Every row is numbered within its partition value, and rows are sent in groups of ``rows_per_file``
+    to the writers. A value holding most of the rows is thus written by many tasks in parallel, each
+    file full, instead of by one task; no task gets more than one and a half times ``rows_per_file`` rows.
     """
     src = read_dataset(spark, source, fmt=fmt, schema=schema)
     columns = src.columns
     keys = list(partition_by)
     refuse_empty_text(src, keys)
-    tagged = (
-        src.sortWithinPartitions(*keys)
-        .withColumn("_split", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    spans = tagged.groupBy(*keys, "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    before = Window.partitionBy(*keys).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spans.select(*keys, "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    placed = null_safe_join(tagged, broadcast_if_small(offsets), [*keys, "_split"])
-    slot = F.floor((F.col("_before") + F.col("_seq") - F.col("_first")) / F.lit(rows_per_file))
-    grouped = placed.withColumn("_slot", slot).repartition(*[F.col(k) for k in keys], F.col("_slot"))
+    numbered = number_stored_rows(src, keys, "_position")
+    # Values stand in a row, and a writer takes the files that start within half a file's rows.
+    sizes = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) * 2 / F.lit(rows_per_file))
+    starts = sizes.select(*keys, "_n", first.alias("_writer"))
+    last = starts.agg(F.max(F.col("_writer") + 2 * F.floor((F.col("_n") - 1) / F.lit(rows_per_file)))).first()[0]
+    placed = null_safe_join(numbered, broadcast_if_small(starts.drop("_n")), keys)
+    writer = F.col("_writer") + 2 * F.floor(F.col("_position") / F.lit(rows_per_file))
+    grouped = placed.repartitionById((last or 0) + 1, writer.cast("int"))
     (
         grouped.select(*[F.col(f"`{c}`") for c in columns])
         .write.mode("errorifexists")

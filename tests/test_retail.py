@@ -134,3 +134,25 @@ def test_new_location_jobs_never_delete_an_existing_target(spark, tmp_path):
     with pytest.raises(Exception):
         retail.retail_cluster_stockcode(spark, d, source=src, target=str(taken))
     assert (taken / "keep.txt").read_text() == "not ours"
+
+
+@pytest.mark.parametrize("partitioned", [True, False])
+def test_stored_rows_are_numbered_per_country(spark, tmp_path, partitioned):
+    from lakeloom.operators.layout import number_stored_rows
+
+    rows = spark.range(1000).select(F.when(F.col("id") % 10 > 1, "A").when(F.col("id") % 10 > 0, "B").alias("Country"), "id").repartition(5)
+    (rows.write.partitionBy("Country") if partitioned else rows.write).parquet(str(tmp_path / "rows"))
+    numbered = number_stored_rows(spark.read.parquet(str(tmp_path / "rows")), ["Country"], "number")
+    found = {}
+    for r in numbered.collect():
+        found.setdefault(r.Country, []).append(r.number)
+    assert {k: sorted(v) for k, v in found.items()} == {"A": list(range(800)), "B": list(range(100)), None: list(range(100))}
+
+
+def test_rows_of_a_partitioned_dataset_are_numbered_without_sorting_them(spark, tmp_path):
+    from lakeloom.operators.layout import number_stored_rows
+
+    where = retail.store_partitioned(spark, data_dir(), str(tmp_path / "src"))
+    numbered = number_stored_rows(spark.read.parquet(where), ["Country"], "number")
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort [" not in plan
