@@ -3,7 +3,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakeloom.plans import accounts, credits, films, pageviews, shop
-from tests.support import assert_matches_sql, data_dir, duck_rows
+from tests.support import assert_matches_sql, assert_same_rows, data_dir, duck_rows
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -165,6 +165,14 @@ def test_partition_sweep(spark):
         assert base[r.site] == r.sum_requests
 
 
+def test_ordered_views_are_the_whole_log_with_like_rows_together(spark):
+    d = data_dir()
+    found = pageviews.ordered_views(spark, d)
+    assert_same_rows(found.collect(), spark.read.parquet(f"{d}/page_views.parquet").collect())
+    for rows in found.select("site", "requests").rdd.glom().collect():
+        assert sum(a != b for a, b in zip(rows, rows[1:])) <= len(set(rows)) + found.rdd.getNumPartitions() + len(found.inputFiles())
+
+
 def test_partition_profile_covers_all_rows(spark):
     d = data_dir()
     prof = pageviews.pageviews_partition_profile(spark, d)
