@@ -30,8 +30,13 @@ COUNTERS = 1 << 20
 PART = 1 << 10
 # Cells whose parities are compared: at least so many for members of a list, and more for pairs of documents.
 COARSE_CELLS, FINE_CELLS = 1024, 4096
+# Sets are handed on for so many documents at a time.
+BATCH_ROWS = 1000
 # One in so many elements is looked up to learn how long inverted lists are.
 LOOKED_UP = 64
+# Keys that several documents have are marked in so many bits for each of them, within these limits.
+BITS_PER_KEY = 16
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 27
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -44,6 +49,13 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
             yield first + i, shingles(words[at[i] : at[i + 1]], size)
 
 
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``BATCH_ROWS`` at a time, so that little of what is worked out from them is held at once."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(first, BATCH_ROWS)
+
+
 def _parity(elements: np.ndarray, cells: int) -> np.ndarray:
     """For each cell, whether it has an odd number of the elements, as bits of 64-bit integers."""
     odd = np.bincount((elements & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
@@ -92,8 +104,8 @@ def _signatures(documents: DataFrame, size: int, percent: int, levels: np.ndarra
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = shared.value.astype(np.uint64)
-        for batch in batches:
+        levels = shared.value
+        for batch in _small_batches(batches):
             ids, sizes, digests, parity, rare = [], [], [], [], []
             for row, own in _sets(batch, size):
                 ids.append(row)
@@ -101,7 +113,7 @@ def _signatures(documents: DataFrame, size: int, percent: int, levels: np.ndarra
                 digests.append((int(np.bitwise_xor.reduce(own)) if len(own) else 0, int(own.sum(dtype=np.uint64))))
                 parity.append(_parity(own, _cells(len(own))))
                 keep = len(own) - -(-percent * len(own) // 100) + 2
-                order = (levels[own >> np.uint64(44)] << np.uint64(56)) | (own >> np.uint64(8))
+                order = (levels[own >> np.uint64(44)].astype(np.uint64) << np.uint64(56)) | (own >> np.uint64(8))
                 rare.append(own[np.argsort(order, kind="stable")[:keep]].view(np.int64))
             digest = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_pydict({
@@ -156,6 +168,27 @@ def _different_lists(keys: DataFrame) -> DataFrame:
     return keys.groupBy("key").agg(*members).where("members > 1").groupBy("members", "h1", "h2").agg(F.min("key").alias("key")).select("key")
 
 
+def _marked(keys: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rows of ``keys`` whose ``key`` may be in ``shared``: all that are, and a few others that have the bit of one.
+
+    Most keys belong to a single document. They are left out where they are made, before a join shuffles them.
+    """
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_KEY * shared.count()).bit_length()))
+    slot = F.shiftright("key", 6).bitwiseAND(F.lit(bits // 64 - 1)).cast("int").alias("slot")
+    found = shared.groupBy(slot).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 AS int)))").alias("bits")).toArrow()
+    marks = np.zeros(bits // 64, np.int64)
+    marks[found["slot"].to_numpy()] = found["bits"].to_numpy()
+    copied = keys.sparkSession.sparkContext.broadcast(marks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = copied.value
+        for batch in batches:
+            key = batch.column("key").to_numpy()
+            yield batch.filter(pa.array((marks[(key >> 6) & (len(marks) - 1)] >> (key & 63)) & 1 == 1))
+
+    return keys.mapInArrow(run, keys.schema)
+
+
 def _can_match(percent: int) -> Column:
     """Sizes and parities of ``x`` and ``y`` allow the similarity; never false for a pair that has it."""
     sizes = (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
@@ -228,7 +261,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     # Written apart, so that Spark can split the join where a list is long.
     shared = staged(_different_lists(keys), "shared-keys")
     # One member of each list and range of sizes stands for the others.
-    lists = staged(keys.join(shared, "key"), "inverted-lists")
+    lists = staged(_marked(keys, shared).join(shared, "key"), "inverted-lists")
     centre = lists.groupBy("key", "band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     first = lists.select("key", "band", F.col("doc_id").alias("a")).join(centre, ["key", "band"]).where("a > b").select("a", "b")
     links = staged(_links(first, documents, size, percent), "links")
@@ -263,7 +296,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
 def _parities(documents: DataFrame, size: int) -> DataFrame:
     """The size of each document's set and the parity of its elements in 4096 cells."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small_batches(batches):
             rows, sizes, parity = [], [], []
             for row, own in _sets(batch, size):
                 rows.append(row)
@@ -281,8 +314,8 @@ def _parities(documents: DataFrame, size: int) -> DataFrame:
 def _elements(documents: DataFrame, size: int) -> DataFrame:
     """The whole set of each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, sets = zip(*_sets(batch, size)) if batch.num_rows else ((), ())
+        for batch in _small_batches(batches):
+            rows, sets = zip(*_sets(batch, size))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())),
                 "elements": pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64())),

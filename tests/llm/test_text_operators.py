@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakeloom.llm import jaccard, language, licenses, mixture, passages, pieces, quality, token_files
@@ -295,3 +296,10 @@ def test_boundary_follows_the_lists():
     sizes = [(n, 100, n * 0.2) for n in range(5, 60)]
     assert jaccard.light_boundary(sizes, 80) == 0
     assert jaccard.light_boundary([(n, c, 50 * scan) for n, c, scan in sizes], 80) >= 40
+
+
+def test_keys_of_single_documents_are_left_out_before_the_join(spark):
+    keys = spark.range(20_000).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("key"))
+    shared = keys.where("doc_id % 100 = 0").select("key")
+    kept = {r.doc_id for r in jaccard._marked(keys, shared).collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 400
