@@ -32,11 +32,14 @@ def refuse_empty_text(df: DataFrame, partition_by: Sequence[str]) -> None:
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
     """Write ``df`` with one directory per value of ``partition_by``, replacing ``path``.
 
-    Rows of one value meet in few tasks first, as many as their size needs, so that few files are written.
-    Empty text in ``partition_by`` is refused before anything is replaced.
+    Rows are sent to tasks by ranges of the values, so that few files are written. A hash of the row divides a
+    value that has many rows over several tasks, however few files or tasks ``df`` comes from. Empty text in
+    ``partition_by`` is refused before anything is replaced.
     """
     refuse_empty_text(df, partition_by)
-    df.hint("rebalance", *partition_by).write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    arranged = df.repartitionByRange(*[F.col(f"`{c}`") for c in partition_by], F.xxhash64(*columns))
+    arranged.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
 
 
 def read_dataset(

@@ -156,3 +156,20 @@ def test_rows_of_a_partitioned_dataset_are_numbered_without_sorting_them(spark,
     numbered = number_stored_rows(spark.read.parquet(where), ["Country"], "number")
     plan = numbered._jdf.queryExecution().optimizedPlan().toString()
     assert "Sort [" not in plan
+
+
+def test_rows_of_one_country_are_stored_by_several_tasks(spark, tmp_path):
+    from lakeloom.operators.layout import write_partitioned
+
+    text = F.concat(*[F.sha2(F.concat_ws("-", "id", F.lit(i)), 256) for i in range(4)])
+    rows = spark.range(0, 60_000, 1, 1).select("id", text.alias("text"), F.when(F.col("id") % 100 > 0, "A").otherwise("B").alias("Country"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        write_partitioned(rows, str(tmp_path / "rows"), ["Country"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    files = stored.groupBy("Country", F.col("_metadata.file_path")).count().collect()
+    assert sum(r["count"] for r in files) == 60_000
+    assert max(r["count"] for r in files) < 30_000
+    assert sum(r.Country == "B" for r in files) <= 2
