@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.components import connected_components
-from lakeloom.llm.texts import LOWER, NOT_SPACE, shingles, span_hashes, staged, text_chunks, word_spans
+from lakeloom.llm.texts import LOWER, NOT_SPACE, bounded_batches, shingles, span_hashes, staged, text_chunks, word_spans
 from lakeloom.operators.joins import broadcast_if_small
 from lakeloom.session import read_table
 
@@ -94,7 +94,9 @@ def shingle_levels(documents: DataFrame, size: int) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"part": pa.array(list(total), pa.int32()), "counts": [c.tobytes() for c in total.values()]})
 
     kind = "part int, counts binary"
-    parts = documents.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).toArrow().sort_by("part")
+    added = documents.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind)
+    with bounded_batches(documents.sparkSession):
+        parts = added.toArrow().sort_by("part")
     counts = np.frombuffer(b"".join(parts["counts"].to_pylist()) or bytes(8 * COUNTERS), "<u8")
     return np.rint(2 * np.log2(np.maximum(counts / max(counts.mean(), 1.0), 1))).astype(np.uint8)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.samples import bounded_sample
-from lakeloom.llm.texts import LOWER, text_chunks
+from lakeloom.llm.texts import LOWER, bounded_batches, text_chunks
 from lakeloom.session import read_table
 
 UNKNOWN = "und"
@@ -168,7 +168,8 @@ def fit_from(documents: DataFrame, rows: int = 4000) -> LanguageModel:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(i, 1), batch.column("lang").slice(i, 1), *grams], ["doc_id", "lang", "at", "count"])
 
     counted = bounded_sample(known, "doc_id", rows, by="lang").mapInArrow(run, "doc_id long, lang string, at array<int>, count array<int>")
-    sample = counted.toArrow().sort_by("doc_id")
+    with bounded_batches(documents.sparkSession):
+        sample = counted.toArrow().sort_by("doc_id")
     grams = ((at.values.to_numpy(), count.values.to_numpy()) for at, count in zip(sample["at"], sample["count"]))
     return fit(grams, sample["lang"].to_pylist())
 

@@ -7,6 +7,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -303,3 +304,18 @@ def test_keys_of_single_documents_are_left_out_before_the_join(spark):
     shared = keys.where("doc_id % 100 = 0").select("key")
     kept = {r.doc_id for r in jaccard._marked(keys, shared).collect()}
     assert kept >= set(range(0, 20_000, 100)) and len(kept) < 400
+
+
+def test_python_gets_few_long_texts_at_a_time(spark):
+    from lakeloom.llm.texts import staged
+
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text"))
+    rows = [r.rows for r in staged(texts.mapInArrow(count, "rows long"), "batches").collect()]
+    assert sum(rows) == 4000 and max(rows) < 1000
+    assert spark.conf.get(setting) == before
