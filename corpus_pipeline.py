@@ -59,7 +59,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of each document, with its next-best segmentations and the text decoded from the ids."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.decode_pieces(pieces.encode_pieces(docs, model), model)
+    return pieces.encode_and_decode(docs, model)
 
 
 STAGES = [

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeloom.llm.texts import SpanCache, span_hasher, span_hashes, text_chunks
+from lakeloom.llm.texts import SpanCache, span_hasher, span_hashes, staged, text_chunks
 from lakeloom.session import read_table
 
 ENCODED = "ids array<int>, score double, alternatives array<struct<score:double,edits:array<struct<at:int,count:int,ids:array<int>>>>>"
@@ -271,7 +271,16 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("text", StringType())]))
 
 
+def encode_and_decode(documents: DataFrame, model: str) -> DataFrame:
+    """What ``encode_pieces`` returns, with the ``text`` that the ids stand for.
+
+    The ids are written in between. If one task did both steps, it would have a Python process for each, both
+    with the whole model, and Spark keeps such processes for later jobs.
+    """
+    return decode_pieces(staged(encode_pieces(documents, model), "piece-ids"), model)
+
+
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Piece ids of all documents with their two next-best segmentations, and the texts decoded from the ids."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode_pieces(encode_pieces(read_table(spark, sf_dir, "documents"), model), model)
+    return encode_and_decode(read_table(spark, sf_dir, "documents"), model)

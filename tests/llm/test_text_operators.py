@@ -187,6 +187,12 @@ def test_all_documents_are_decoded_beside_their_ids(spark, docs, tmp_path, monke
     assert {r.doc_id: r.text for r in corpus_pipeline.encode(spark, docs, str(tmp_path)).collect()} == {i: r.text for i, r in got.items()}
 
 
+def test_a_task_has_one_python_process_with_the_piece_model(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for decoded in (pieces.document_pieces(spark, str(tmp_path)), corpus_pipeline.encode(spark, docs, str(tmp_path))):
+        assert decoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_licence_places(docs, empty):
     got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     last = got[len(TEXTS) - 1]
