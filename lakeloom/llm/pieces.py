@@ -32,6 +32,8 @@ _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(
 _NEVER = -1e18
 # Ids that are decoded at a time, so that memory follows the longest text and not the batch.
 DECODED_IDS = 1 << 16
+# Bytes of new units whose paths are sought at a time. Every byte takes some hundred times its size.
+SEARCHED_BYTES = 1 << 14
 
 
 class PieceModel:
@@ -85,8 +87,22 @@ class PieceModel:
         self.cache = SpanCache(figures=2)
         self.alternatives = lru_cache(1 << 12)(self._alternatives)
 
+    def best_paths(self, hashed: Callable, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Best pieces of each unit, their number, and the unit's best score with the loss of its second-best path.
+
+        Units are searched ``SEARCHED_BYTES`` at a time, or one longer unit.
+        """
+        total = np.concatenate(([0], np.cumsum(ends - starts)))
+        parts = []
+        first = 0
+        while first < len(starts):
+            end = max(first + 1, int(np.searchsorted(total, total[first] + SEARCHED_BYTES, "right")) - 1)
+            parts.append(self._best_paths(hashed, starts[first:end], ends[first:end]))
+            first = end
+        ids, counts, figures = zip(*parts)
+        return np.concatenate(ids), np.concatenate(counts), np.concatenate(figures)
+
     def _best_paths(self, hashed: Callable, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Best pieces of each unit, their number, and the unit's best score with the loss of its second-best path."""
         order = np.argsort(starts - ends, kind="stable")
         size = (ends - starts)[order]
         begin = np.concatenate(([0], np.cumsum(size + 1)))[:-1]
@@ -189,7 +205,7 @@ class PieceModel:
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
         hashed = span_hasher(data)
-        entry = self.cache.find(hashed(starts, ends), lambda new: self._best_paths(hashed, starts[new], ends[new]))
+        entry = self.cache.find(hashed(starts, ends), lambda new: self.best_paths(hashed, starts[new], ends[new]))
         ids, at = self.cache.gather(entry)
         figures = self.cache.figures[entry]
         units = np.searchsorted(starts, offsets)

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakeloom.llm import jaccard, language, licenses, mixture, passages, pieces, quality, token_files
+from lakeloom.llm.texts import SpanCache
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars int, quality int, n int"
 WORDS = ["the", "cat", "sat", "on", "a", "mat", "and", "dog", "ran", "far", "away", "home", "now", "red", "blue", "green"]
@@ -193,6 +195,42 @@ def test_a_task_has_one_python_process_with_the_piece_model(spark, docs, tmp_pat
         assert decoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
 
 
+def most_memory(work) -> int:
+    """Bytes that ``work`` holds at most, beyond what there was before."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_new_words_are_split_into_pieces_in_bounded_memory():
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(25_000)).encode()
+    model = pieces.PieceModel(tokenizer_file("piece_bpe_32k.model"))
+    found = []
+    assert most_memory(lambda: found.append(model.encode(np.frombuffer(text, np.uint8), np.array([0, len(text)]), 1))) < 30 << 20
+    assert model.decode(found[0][0], found[0][1]) == [text.decode()]
+
+
+def test_kept_spans_are_not_copied_for_new_ones():
+    cache = SpanCache(figures=2)
+
+    def add(first: int, spans: int, ids: int) -> None:
+        keys = np.arange(first, first + spans, dtype=np.uint64) << np.uint64(40)
+        made = lambda new: (np.repeat(first + new, ids), np.full(len(new), ids), np.zeros((len(new), 2)))
+        got, at = cache.gather(cache.find(keys, made))
+        assert (got == np.repeat(np.arange(first, first + spans), ids)).all() and at[-1] == spans * ids
+
+    add(1, 500_000, 4)
+    assert most_memory(lambda: add(600_000, 10, 4)) < 1 << 20
+    # More ids than there is room for, as a very long text has; after them, all is forgotten.
+    add(700_000, 100_000, 50)
+    add(1, 10, 4)
+    assert cache.used == 40 and len(cache.ids) == cache.room
+
+
 def test_licence_places(docs, empty):
     got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     last = got[len(TEXTS) - 1]
